@@ -1,8 +1,11 @@
 """Column expressions that turn raw source text into warehouse values.
 
-Every function here takes and returns a ``Column`` built from
-``pyspark.sql.functions``, so the work stays inside whole-stage codegen on
-the executors. No Python code runs per row.
+Every function here returns a ``Column`` that Spark evaluates inside
+whole-stage codegen on the executors; no Python runs per row. Each function
+also has a ``*_sql`` form giving the same expression as Spark SQL text.
+Applied to a column name, the functions build their expression from that
+text with one ``F.expr`` call, which keeps plan construction cheap when a
+job cleans many columns.
 """
 
 from __future__ import annotations
@@ -17,19 +20,59 @@ MISSING_MARKERS = ("\\N", "NULL", "")
 # Numeric text accepted for integer columns: an optional sign, digits and an
 # optional decimal fraction ("1994", "1994.0", "-3.5"). Group 1 is the
 # integer part, so extracting it truncates toward zero.
-NUMERIC_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+NUMERIC_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 
 # Longest text the warehouse columns hold (VARCHAR(255)).
 MAX_TEXT_LENGTH = 255
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_MARKERS_SQL = ", ".join(_literal(m) for m in MISSING_MARKERS)
+
+
+def is_missing_sql(name: str) -> str:
+    c = _ident(name)
+    return f"({c} IS NULL OR {c} IN ({_MARKERS_SQL}))"
+
+
+def clean_text_sql(name: str) -> str:
+    c = _ident(name)
+    return f"CASE WHEN {c} IN ({_MARKERS_SQL}) THEN NULL ELSE {c} END"
+
+
+def parse_int_sql(name: str) -> str:
+    return f"try_cast(regexp_extract({_ident(name)}, {_literal(NUMERIC_TEXT)}, 1) AS INT)"
+
+
+def parse_flag_sql(name: str) -> str:
+    c = _ident(name)
+    return f"CASE WHEN {c} = '1' THEN true WHEN {c} = '0' THEN false END"
+
+
+def is_bad_int_sql(name: str) -> str:
+    return f"(NOT {is_missing_sql(name)} AND {parse_int_sql(name)} IS NULL)"
+
+
+def is_bad_flag_sql(name: str) -> str:
+    return f"(NOT {is_missing_sql(name)} AND {_ident(name)} NOT IN ('0', '1'))"
+
+
+def is_too_long_sql(name: str, limit: int = MAX_TEXT_LENGTH) -> str:
+    return f"coalesce(char_length({_ident(name)}) > {limit}, false)"
 
 
 def is_missing(c: Column | str) -> Column:
     """True when the value is null or one of the missing-value markers."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(is_missing_sql(c))
     return c.isNull() | c.isin(*MISSING_MARKERS)
 
 
@@ -38,7 +81,8 @@ def clean_text(c: Column | str) -> Column:
 
     Case, spaces and Unicode form are kept exactly.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(c))
     return F.when(~c.isin(*MISSING_MARKERS), c)
 
 
@@ -49,27 +93,34 @@ def parse_int(c: Column | str) -> Column:
     markers, other text (``"90 min"``) and values beyond the integer range
     give null.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_int_sql(c))
     return F.regexp_extract(c, NUMERIC_TEXT, 1).try_cast("int")
 
 
 def parse_flag(c: Column | str) -> Column:
     """Boolean of a ``0``/``1`` flag; anything else, missing or junk, is null."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_flag_sql(c))
     return F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
 
 
 def is_bad_int(c: Column | str) -> Column:
     """True for a present value that does not convert to an integer."""
+    if isinstance(c, str):
+        return F.expr(is_bad_int_sql(c))
     return ~is_missing(c) & parse_int(c).isNull()
 
 
 def is_bad_flag(c: Column | str) -> Column:
     """True for a present value that is neither ``0`` nor ``1``."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(is_bad_flag_sql(c))
     return ~is_missing(c) & ~c.isin("0", "1")
 
 
 def is_too_long(c: Column | str, limit: int = MAX_TEXT_LENGTH) -> Column:
     """True for text longer than ``limit`` characters (not bytes)."""
-    return F.coalesce(F.char_length(_col(c)) > limit, F.lit(False))
+    if isinstance(c, str):
+        return F.expr(is_too_long_sql(c, limit))
+    return F.coalesce(F.char_length(c) > limit, F.lit(False))

@@ -8,13 +8,22 @@ it reports.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.operators.cube import ORDER_BY_MEASURES, cube
 from starcube.plans import analyses as an
+from starcube.plans import checks as ck
 from starcube.plans import movies as mv
+from starcube.plans import warehouse as wh
 from starcube.plans.movies import FACT_MEASURES, analytic_star
-from starcube.sources.tables import read_sources
+from starcube.session import ensure_checkpoint_dir, scratch_path
+from starcube.sources.csv import (read_csv, read_csv_in_order, read_csv_text, write_csv,
+                                  write_star_csv)
+from starcube.sources.schemas import SOURCE_NAMES
+from starcube.sources.sql import run_sql
+from starcube.sources.tables import read_sources, write_tables
 
 MOVIE_SOURCES = ("movies",)
 GENRE_SOURCES = ("movies", "movie_genres", "genres")
@@ -203,3 +212,165 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_movie_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return _built(spark, source_dir, "movies", mv.build_fact_movie_data)
+
+
+# The whole build: nine star tables written as Parquet.
+
+def build_star(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the nine star tables from the seven sources and write them.
+
+    Writes ``<output_dir>/<table>`` as Parquet, replacing earlier tables, and
+    returns ``table_name`` and ``row_count`` of each written table. Without
+    ``output_dir`` a fresh folder under the shared checkpoint folder is used.
+    """
+    output_dir = output_dir or scratch_path(spark, "star")
+    tables = mv.build_star(read_sources(spark, source_dir))
+    return write_tables(spark, tables, output_dir)
+
+
+# Constraint checks over the star as built, every source row kept.
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ck.check_primary_keys(mv.build_star(read_sources(spark, source_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ck.check_foreign_keys(mv.build_star(read_sources(spark, source_dir)))
+
+
+def check_column_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ck.check_column_domains(read_sources(spark, source_dir))
+
+
+# Checked loads into a warehouse.
+
+def fresh_warehouse(spark: SparkSession) -> wh.Warehouse:
+    """An empty warehouse under the shared checkpoint folder."""
+    return wh.Warehouse(spark, f"starcube_{uuid.uuid4().hex[:12]}",
+                        scratch_path(spark, "warehouse"))
+
+
+# Sources each single-table load reads: the table's own and its parents'.
+_LOAD_SOURCES = {
+    "DimMovie": ("movies",),
+    "DimGenre": ("genres",),
+    "DimDate": ("movies",),
+    "DimPerson": ("persons",),
+    "DimProfession": ("professions",),
+    "Bridge_MovieGenres": ("movie_genres", "movies", "genres"),
+    "Bridge_MoviePrincipals": ("principals", "movies", "persons", "professions"),
+    "Bridge_PrincipalProfessions": ("name_professions", "persons", "professions"),
+    "Fact_MovieData": ("movies",),
+}
+
+
+def load_one(spark: SparkSession, source_dir: str, table: str,
+             warehouse: wh.Warehouse | None = None) -> DataFrame:
+    sources = read_sources(spark, source_dir, _LOAD_SOURCES[table])
+    return wh.load_table(spark, warehouse or fresh_warehouse(spark), sources, table)
+
+
+def load_dim_movie(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "DimMovie")
+
+
+def load_dim_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "DimGenre")
+
+
+def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "DimDate")
+
+
+def load_dim_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "DimPerson")
+
+
+def load_dim_profession(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "DimProfession")
+
+
+def load_bridge_movie_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "Bridge_MovieGenres")
+
+
+def load_bridge_movie_principals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "Bridge_MoviePrincipals")
+
+
+def load_bridge_principal_professions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "Bridge_PrincipalProfessions")
+
+
+def load_fact_movie_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one(spark, source_dir, "Fact_MovieData")
+
+
+def load_warehouse(spark: SparkSession, source_dir: str,
+                   warehouse: wh.Warehouse | None = None) -> DataFrame:
+    """Check all nine tables, load them only if everything passes."""
+    return wh.load_warehouse(spark, warehouse or fresh_warehouse(spark),
+                             read_sources(spark, source_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str,
+                      warehouse: wh.Warehouse | None = None, drop: bool = True) -> DataFrame:
+    """Drop the warehouse's tables (an explicit request) and load afresh."""
+    return wh.rebuild_warehouse(spark, warehouse or fresh_warehouse(spark),
+                                read_sources(spark, source_dir), drop=drop)
+
+
+# Sinks and SQL.
+
+def csv_sink_star(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the nine star tables as header CSV folders (missing values as
+    ``NULL``) and return the DimMovie folder read back as text."""
+    output_dir = output_dir or scratch_path(spark, "star-csv")
+    write_star_csv(mv.build_star(read_sources(spark, source_dir)), output_dir)
+    return read_csv_text(spark, f"{output_dir}/DimMovie")
+
+
+def csv_sink_result(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the mean rating per genre as one header CSV in result order and
+    read it back with each row's position."""
+    output_dir = output_dir or scratch_path(spark, "result-csv")
+    ensure_checkpoint_dir(spark)
+    result = rating_by_genre(spark, source_dir)
+    path = f"{output_dir}/rating_by_genre"
+    write_csv(result, path, single_file=True)
+    return read_csv_in_order(spark, path, result.schema)
+
+
+def sql_query(spark: SparkSession, source_dir: str, query: str = an.GENRE_RUNTIME_SQL) -> DataFrame:
+    """Run SQL over the star tables registered as views by name."""
+    star = star_from(spark, source_dir, SOURCE_NAMES)
+    return run_sql(spark, mv.star_views(star), query)
+
+
+def run_analyses(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                 tasks=None) -> DataFrame:
+    """Run the chosen stored analyses (all by default) over one shared star,
+    saving each result and its chart points as CSV."""
+    output_dir = output_dir or scratch_path(spark, "analyses")
+    return an.run_analyses(spark, star_from(spark, source_dir, ANALYSIS_SOURCES),
+                           output_dir, tasks)
+
+
+def cube_measures(spark: SparkSession, source_dir: str, dimension: str = "titleType",
+                  measure: str = "both", output_dir: str | None = None) -> DataFrame:
+    """The command-line cube: ``measure`` (``averageRating``, ``numVotes`` or
+    ``both``) by one named dimension, best first, saved as CSV and read back."""
+    output_dir = output_dir or scratch_path(spark, "cube")
+    measures = list(mv.FACT_MEASURES) if measure == "both" else [measure]
+    if dimension not in mv.DIMENSIONS:
+        raise ValueError(f"unknown dimension {dimension!r}; choose from {mv.DIMENSIONS}")
+    result = cube_job(spark, source_dir, [dimension], measures)
+    path = f"{output_dir}/cube_{dimension}"
+    write_csv(result, path)
+    return read_csv(spark, path, result.schema)
+
+
+def cube_multi_dim(spark: SparkSession, source_dir: str,
+                   dimensions=("titleType", "genreName", "birthYear")) -> DataFrame:
+    """Both measures over several named dimensions, each hop joined once."""
+    return cube_job(spark, source_dir, list(dimensions))

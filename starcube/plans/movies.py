@@ -172,22 +172,28 @@ def build_fact_movie_data(movies: DataFrame) -> DataFrame:
     return fact.select("factId", "movieId", "dateKey", "averageRating", "numVotes")
 
 
+# Star table -> (source it is built from, builder).
+BUILDERS = {
+    "Fact_MovieData": ("movies", build_fact_movie_data),
+    "DimMovie": ("movies", build_dim_movie),
+    "DimGenre": ("genres", build_dim_genre),
+    "DimDate": ("movies", build_dim_date),
+    "DimPerson": ("persons", build_dim_person),
+    "DimProfession": ("professions", build_dim_profession),
+    "Bridge_MovieGenres": ("movie_genres", build_bridge_movie_genres),
+    "Bridge_MoviePrincipals": ("principals", build_bridge_movie_principals),
+    "Bridge_PrincipalProfessions": ("name_professions", build_bridge_principal_professions),
+}
+
+
 def build_star(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine star tables, as lazy plans, keyed by table name."""
-    movies = sources["movies"]
-    tables = {
-        "Fact_MovieData": build_fact_movie_data(movies),
-        "DimMovie": build_dim_movie(movies),
-        "DimGenre": build_dim_genre(sources["genres"]),
-        "DimDate": build_dim_date(movies),
-        "DimPerson": build_dim_person(sources["persons"]),
-        "DimProfession": build_dim_profession(sources["professions"]),
-        "Bridge_MovieGenres": build_bridge_movie_genres(sources["movie_genres"]),
-        "Bridge_MoviePrincipals": build_bridge_movie_principals(sources["principals"]),
-        "Bridge_PrincipalProfessions":
-            build_bridge_principal_professions(sources["name_professions"]),
-    }
-    return {name: tables[name] for name in STAR_SCHEMAS}
+    """The star tables whose sources are given, as lazy plans keyed by name.
+
+    With all seven sources this is the whole star: one fact, five
+    dimensions and three bridges.
+    """
+    return {name: builder(sources[source])
+            for name, (source, builder) in BUILDERS.items() if source in sources}
 
 
 def analytic_star(sources: dict[str, DataFrame]) -> Star:

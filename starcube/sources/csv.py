@@ -101,3 +101,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
 
 def text_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
+
+
+# Text written for a missing value in the star's CSV files.
+STAR_NULL = "NULL"
+
+
+def write_star_csv(tables: dict[str, DataFrame], root: str) -> None:
+    """Write each table as a header CSV folder ``<root>/<name>``, replacing an
+    earlier one. Missing values are written as ``NULL``, booleans as
+    ``true``/``false``, integers in decimal."""
+    for name, df in tables.items():
+        write_csv(df, f"{root.rstrip('/')}/{name}", null_value=STAR_NULL)

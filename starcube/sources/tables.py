@@ -15,6 +15,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     Extra columns are dropped and the declared order is restored, so a
     source whose columns arrive in another order still lines up.
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == \
+            [(f.name, f.dataType) for f in schema.fields]:
+        return df
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
                       for f in schema.fields])
 
@@ -29,3 +32,19 @@ def read_sources(spark: SparkSession, source_dir: str,
                  names: tuple[str, ...] = SOURCE_NAMES) -> dict[str, DataFrame]:
     """The named source tables as lazy DataFrames keyed by source name."""
     return {name: read_source(spark, source_dir, name) for name in names}
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write each table as Parquet to ``<root>/<name>``, replacing an earlier
+    one, and return ``table_name`` and ``row_count`` of what was written."""
+    root = root.rstrip("/")
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    counts = [spark.read.parquet(f"{root}/{name}")
+              .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count")
+              for name in tables]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
