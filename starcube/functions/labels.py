@@ -15,7 +15,9 @@ def two_decimals(c: Column | str) -> Column:
     then shows the rounded value with two digits.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.2f", F.round(c.cast("double"), 2))
+    # format_string renders a null argument as the text "null", so nulls
+    # are kept out of it.
+    return F.when(c.isNotNull(), F.format_string("%.2f", F.round(c.cast("double"), 2)))
 
 
 def label_for(c: Column | str, data_type: DataType) -> Column:

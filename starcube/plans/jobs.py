@@ -19,6 +19,7 @@ from starcube.plans import movies as mv
 from starcube.plans import warehouse as wh
 from starcube.plans.movies import FACT_MEASURES, analytic_star
 from starcube.session import ensure_checkpoint_dir, scratch_path
+from starcube.sources import jdbc
 from starcube.sources.csv import (read_csv, read_csv_in_order, read_csv_text, write_csv,
                                   write_star_csv)
 from starcube.sources.schemas import SOURCE_NAMES
@@ -374,3 +375,22 @@ def cube_multi_dim(spark: SparkSession, source_dir: str,
                    dimensions=("titleType", "genreName", "birthYear")) -> DataFrame:
     """Both measures over several named dimensions, each hop joined once."""
     return cube_job(spark, source_dir, list(dimensions))
+
+
+# External relational databases.
+
+def jdbc_sink(spark: SparkSession, source_dir: str, url: str, table: str = "DimMovie",
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Append DimMovie built from the titles to a database table, creating it
+    if absent, and return the table as read back."""
+    dim = mv.build_dim_movie(read_sources(spark, source_dir, MOVIE_SOURCES)["movies"])
+    jdbc.append_table(dim, url, table, properties or {})
+    return jdbc.read_table(spark, url, table, properties or {})
+
+
+def jdbc_source(spark: SparkSession, url: str, table: str = "Fact_MovieData",
+                properties: dict[str, str] | None = None,
+                num_partitions: int | None = None) -> DataFrame:
+    """Read the rating fact from a database table in parallel ranges of factId."""
+    return jdbc.read_table(spark, url, table, properties or {}, partition_column="factId",
+                           num_partitions=num_partitions)

@@ -200,8 +200,8 @@ def analytic_star(sources: dict[str, DataFrame]) -> Star:
     """The star the cubes and analyses read, with exact repeated rows once.
 
     A repeated title, person or credit row is a copy of an earlier row with
-    the same key; the link tables have no key and repeat whole rows. Genres
-    and professions hold each row once. Repeats are dropped when a query
+    the same key; the link tables and code lists have no such key and are
+    compared on whole rows. Repeats are dropped when a query
     reads a table, over the key plus the columns it uses (see
     ``Star.rows``), so Spark reads only those columns and removes the copies
     with a hash aggregate whose map side already folds them. The fact
@@ -220,6 +220,7 @@ def analytic_star(sources: dict[str, DataFrame]) -> Star:
         copies["Fact_MovieData"] = copies["DimMovie"] = ("movieId",)
     if "genres" in sources:
         tables["DimGenre"] = build_dim_genre(sources["genres"])
+        copies["DimGenre"] = ()
     if "movie_genres" in sources:
         tables["Bridge_MovieGenres"] = build_bridge_movie_genres(sources["movie_genres"])
         copies["Bridge_MovieGenres"] = ()
@@ -228,6 +229,7 @@ def analytic_star(sources: dict[str, DataFrame]) -> Star:
         copies["DimPerson"] = ("personId",)
     if "professions" in sources:
         tables["DimProfession"] = build_dim_profession(sources["professions"])
+        copies["DimProfession"] = ()
     if "principals" in sources:
         tables["Bridge_MoviePrincipals"] = build_bridge_movie_principals(sources["principals"])
         copies["Bridge_MoviePrincipals"] = ("principalId",)
