@@ -8,6 +8,7 @@ aggregates. A ``Star`` pairs a model with the DataFrames for its tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -122,21 +123,26 @@ class Star:
     """
 
     model: StarModel
-    tables: dict[str, DataFrame]
+    tables: dict[str, DataFrame | Callable[[], DataFrame]]
     fact_carries: frozenset[str] = field(default_factory=frozenset)
     copies: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def fact(self) -> DataFrame:
-        return self.tables[self.model.fact]
+        return self.table(self.model.fact)
 
     def table(self, name: str) -> DataFrame:
-        return self.tables[name]
+        """The table's DataFrame; a table given as a builder is built on
+        first use, so queries pay only for the tables they read."""
+        df = self.tables[name]
+        if callable(df):
+            df = self.tables[name] = df()
+        return df
 
     def rows(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Table ``name`` reduced to ``columns`` (all if ``None``), each
         underlying row once if the table repeats rows."""
-        df = self.tables[name]
+        df = self.table(name)
         cols = list(columns) if columns is not None else list(df.columns)
         if name not in self.copies:
             return df.select(*cols)

@@ -157,8 +157,8 @@ def run_analyses(spark: SparkSession, star: Star, output_dir: str,
     ``row_count``, the rows written.
     """
     chosen = select_tasks(tasks)
-    shared = Star(star.model, {n: df.persist(StorageLevel.MEMORY_AND_DISK)
-                               for n, df in star.tables.items()}, star.fact_carries)
+    shared = Star(star.model, {n: star.table(n).persist(StorageLevel.MEMORY_AND_DISK)
+                               for n in star.tables}, star.fact_carries, star.copies)
     rows = []
     try:
         for a in chosen:

@@ -147,13 +147,20 @@ def build_dim_date(movies: DataFrame, padding: int = YEAR_PADDING) -> DataFrame:
     """DimDate: every year from the earliest start year minus ``padding`` to
     the latest plus ``padding``, with ``dateKey`` equal to the year.
 
-    The bounds come from one global aggregate, so the table is produced
-    from a single row without collecting anything; no year gives no rows.
+    The two bounds come from one distributed aggregate (two numbers reach
+    the driver); the years are then generated with ``spark.range``, spread
+    over tasks, so the planner knows the table's exact size when it decides
+    whether to broadcast it. No year gives no rows.
     """
-    years = F.sequence(F.col("lo") - padding, F.col("hi") + padding)
-    return (year_bounds(movies)
-            .select(F.explode(years).alias("year"))
-            .select("year", F.col("year").alias("dateKey")))
+    bounds = year_bounds(movies).first()
+    spark = movies.sparkSession
+    if bounds.lo is None:
+        return spark.createDataFrame([], STAR_SCHEMAS["DimDate"])
+    lo, hi = bounds.lo - padding, bounds.hi + padding
+    years = spark.range(lo, hi + 1, numPartitions=max(1, min(spark.sparkContext.defaultParallelism,
+                                                               (hi - lo) // 100_000 + 1)))
+    year = F.col("id").cast("int")
+    return years.select(year.alias("year"), year.alias("dateKey"))
 
 
 def fact_rows(movies: DataFrame) -> DataFrame:
@@ -216,7 +223,7 @@ def analytic_star(sources: dict[str, DataFrame]) -> Star:
                              "averageRating", "numVotes")
         tables["Fact_MovieData"] = wide
         tables["DimMovie"] = wide.select(*STAR_SCHEMAS["DimMovie"].fieldNames())
-        tables["DimDate"] = build_dim_date(movies)
+        tables["DimDate"] = lambda: build_dim_date(movies)
         copies["Fact_MovieData"] = copies["DimMovie"] = ("movieId",)
     if "genres" in sources:
         tables["DimGenre"] = build_dim_genre(sources["genres"])
@@ -245,6 +252,6 @@ def star_views(star: Star) -> dict[str, DataFrame]:
     for SQL."""
     views = {}
     for name in star.tables:
-        cols = [c for c in STAR_SCHEMAS[name].fieldNames() if c in star.tables[name].columns]
+        cols = [c for c in STAR_SCHEMAS[name].fieldNames() if c in star.table(name).columns]
         views[name] = star.rows(name, cols)
     return views
