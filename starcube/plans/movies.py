@@ -247,6 +247,15 @@ def analytic_star(sources: dict[str, DataFrame]) -> Star:
     return Star(MOVIE_MODEL, tables, fact_carries=frozenset({"movie"}), copies=copies)
 
 
+def table_star(tables: dict[str, DataFrame]) -> Star:
+    """A star over separate star tables, such as those of a loaded warehouse.
+
+    Each table is taken as it is (a loaded warehouse holds each key once),
+    and movie attributes are joined from DimMovie.
+    """
+    return Star(MOVIE_MODEL, dict(tables))
+
+
 def star_views(star: Star) -> dict[str, DataFrame]:
     """The star's tables with exactly their star columns and each row once,
     for SQL."""
