@@ -77,6 +77,11 @@ def _final(m: Measure) -> Column:
         return total.alias(m.name)
     count = F.col(_count_name(m))
     if m.kind == MEAN:
+        if m.exact_scale is not None:
+            # Each aggregation level widens the sum's precision, and a wider
+            # dividend leaves fewer fractional digits in the quotient; back
+            # at 28 digits the quotient keeps 20.
+            total = total.cast(f"decimal(28,{m.exact_scale})")
         return F.when(count > 0, (total / count).cast("double")).alias(m.name)
     truncated = F.expr(f"`{_sum_name(m)}` div `{_count_name(m)}`").cast("int")
     return F.when(count > 0, truncated).alias(m.name)
@@ -226,3 +231,70 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
 def dimension_names(star: Star) -> list[str]:
     """Names a caller may group by."""
     return [d.name for d in star.model.dimensions]
+
+
+def joined_rows(star: Star, dimensions: Sequence[str], measures: Sequence[str] = (),
+                require: Sequence[str] = ()) -> DataFrame:
+    """The rows a cube aggregates: one per fact row and bridge match.
+
+    Joins the hops the ``dimensions`` need, each once, and returns the
+    fact key, the dimension attributes and the raw columns of ``measures``,
+    without aggregating. Bridge fan-out is kept, so a movie appears once per
+    genre or credit. Useful to inspect or export what a cube summarizes.
+    """
+    model = star.model
+    ds = [model.dimension(n) for n in _unique(dimensions)]
+    ms = [model.measure(n) for n in _unique(measures)]
+
+    def home(hop: str | None) -> str | None:
+        return None if hop is None or hop in star.fact_carries else hop
+
+    needed: list[str] = []
+    for hop in [home(d.hop) for d in ds] + [home(m.hop) for m in ms] + \
+            [home(model.attribute_hop(a)) for a in require]:
+        while hop is not None and hop not in needed:
+            needed.append(hop)
+            hop = home(model.hop(hop).parent)
+    order_of = {h.name: i for i, h in enumerate(model.hops)}
+
+    def depth(name: str) -> int:
+        h, k = model.hop(name), 0
+        while home(h.parent) is not None:
+            h, k = model.hop(h.parent), k + 1
+        return k
+
+    plan = [model.hop(n) for n in sorted(needed, key=lambda n: (depth(n), order_of[n]))]
+    columns_of: dict[str | None, list[str]] = {None: [model.fact_key]}
+    for h in plan:
+        columns_of[h.name] = [h.key]
+        columns_of.setdefault(home(h.parent), []).append(h.key)
+    for d in ds:
+        columns_of[home(d.hop)].append(d.source_column)
+    for m in ms:
+        columns_of[home(m.hop)].append(m.column)
+    for a in require:
+        columns_of[home(model.attribute_hop(a))].append(a)
+
+    rows = star.rows(model.fact, _unique(columns_of[None]))
+    for h in plan:
+        rows = rows.join(star.rows(h.table, _unique(columns_of[h.name])), h.key, "inner")
+    for a in require:
+        rows = rows.where(F.col(a).isNotNull())
+    out = _unique([model.fact_key] + [d.source_column for d in ds] + [m.column for m in ms])
+    return rows.select(*out).select(
+        model.fact_key, *[F.col(d.source_column).alias(d.name) for d in ds],
+        *[F.col(c) for c in _unique(m.column for m in ms)])
+
+
+def totals(star: Star, measures: Sequence[str]) -> DataFrame:
+    """The measures over the whole fact: one row, no grouping."""
+    ms = [star.model.measure(n) for n in _unique(measures)]
+    carried = [m for m in ms if m.hop is not None and m.hop not in star.fact_carries]
+    if carried:
+        raise ValueError("totals reads fact columns only; "
+                         f"{[m.name for m in carried]} need a join")
+    cols = _unique([star.model.fact_key] + [m.column for m in ms])
+    rows = star.rows(star.model.fact, cols).select(
+        *[c for m in ms for c in _partials(m, F.col(m.column), None)])
+    return rows.agg(*[F.sum(p).alias(p) for p in _partial_names(ms)]).select(
+        *[_final(m) for m in ms])

@@ -12,7 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcube.operators.cube import ORDER_BY_MEASURES, cube
+from pyspark.sql import functions as F
+
+from starcube.operators.cube import (ORDER_BY_MEASURES, cube, dimension_order, joined_rows,
+                                     measure_order, totals)
+from starcube.operators.keys import numbered
 from starcube.plans import analyses as an
 from starcube.plans import checks as ck
 from starcube.plans import movies as mv
@@ -394,3 +398,84 @@ def jdbc_source(spark: SparkSession, url: str, table: str = "Fact_MovieData",
     """Read the rating fact from a database table in parallel ranges of factId."""
     return jdbc.read_table(spark, url, table, properties or {}, partition_column="factId",
                            num_partitions=num_partitions)
+
+
+# Operator-level views: the joins, single measures, sorts and keys that the
+# cubes and builds are made of.
+
+def year_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest start year over every title row."""
+    return mv.year_bounds(read_sources(spark, source_dir, MOVIE_SOURCES)["movies"])
+
+
+def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rating fact numbered 1..N in title-id order."""
+    ensure_checkpoint_dir(spark)
+    return mv.numbered_titles(read_sources(spark, source_dir, MOVIE_SOURCES)["movies"])
+
+
+def _joined(spark: SparkSession, source_dir: str, dimensions, measures=FACT_MEASURES,
+            require=()) -> DataFrame:
+    star = star_from(spark, source_dir, sources_for(dimensions))
+    return joined_rows(star, dimensions, measures, require)
+
+
+def join_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each title's measures with its year from the year table."""
+    return _joined(spark, source_dir, ["year"])
+
+
+def join_movie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each title's measures with its movie attributes."""
+    return _joined(spark, source_dir, [d for d in mv.DIMENSIONS if mv.MOVIE_MODEL.dimension(d).hop == "movie"])
+
+
+def join_genre_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per title and genre."""
+    return _joined(spark, source_dir, ["genreName"])
+
+
+def join_person_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per credit, with the credited person's attributes."""
+    return _joined(spark, source_dir, ["name", "birthYear", "deathYear"])
+
+
+def join_profession_bridges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per credit and career profession of the credited person."""
+    return _joined(spark, source_dir, ["profession"])
+
+
+def join_movie_genre_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movie attributes by genre: one row per title and genre with its runtime."""
+    return _joined(spark, source_dir, ["genreName", "runtimeMinutes"])
+
+
+def measure_avg_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating over all titles."""
+    return totals(star_from(spark, source_dir, MOVIE_SOURCES), ["averageRating"])
+
+
+def measure_sum_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total votes over all titles."""
+    return totals(star_from(spark, source_dir, MOVIE_SOURCES), ["numVotes"])
+
+
+def measure_avg_runtime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Truncated mean runtime over all titles."""
+    return totals(star_from(spark, source_dir, MOVIE_SOURCES), ["averageRuntime"])
+
+
+def sort_by_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genres best first, with each row's 1-based ``position``."""
+    ensure_checkpoint_dir(spark)
+    result = cube_job(spark, source_dir, ["genreName"], order=None)
+    return numbered(result, "position", order_by=measure_order(list(FACT_MEASURES), ["genreName"])) \
+        .select(F.col("position").cast("int").alias("position"), *result.columns)
+
+
+def sort_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Birth years ascending with their mean rating, with each row's ``position``."""
+    ensure_checkpoint_dir(spark)
+    result = an.analysis(4).run(star_from(spark, source_dir, PERSON_SOURCES))
+    return numbered(result, "position", order_by=dimension_order(["birthYear"])) \
+        .select(F.col("position").cast("int").alias("position"), *result.columns)

@@ -163,6 +163,18 @@ def build_dim_date(movies: DataFrame, padding: int = YEAR_PADDING) -> DataFrame:
     return years.select(year.alias("year"), year.alias("dateKey"))
 
 
+def numbered_titles(movies: DataFrame) -> DataFrame:
+    """The fact's rows numbered 1..N in title-id order: ``factId``,
+    ``movieId``, ``dateKey``, ``averageRating``, ``numVotes``.
+
+    The rows are range partitioned and sorted by title id first, so the
+    numbers are reproducible; ``build_fact_movie_data`` numbers in scan order
+    and needs no sort.
+    """
+    fact = numbered(fact_rows(movies), "factId", order_by=[F.col("movieId").asc_nulls_first()])
+    return fact.select("factId", "movieId", "dateKey", "averageRating", "numVotes")
+
+
 def fact_rows(movies: DataFrame) -> DataFrame:
     """The fact's columns without the surrogate key."""
     return movies.select(

@@ -44,7 +44,7 @@ def _same(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-12) -> None:
     """Equal as multisets of rows, floats compared with a relative tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     a_sorted = sorted(actual, key=_key)
