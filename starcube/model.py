@@ -97,6 +97,36 @@ class StarModel:
         known = ", ".join(m.name for m in self.measures)
         raise ValueError(f"unknown measure {name!r}; known: {known}")
 
+    def hop_path(self, hop: str | None, carried: frozenset[str] = frozenset()) -> list[str]:
+        """``hop`` and its ancestors up to the fact, skipping carried hops."""
+        path = []
+        while hop is not None and hop not in carried:
+            path.append(hop)
+            hop = self.hop(hop).parent
+        return path
+
+    def columns_of(self, table: str, carried: frozenset[str] = frozenset()) -> list[str]:
+        """Columns of ``table`` the model refers to: join keys, dimension
+        attributes and measure columns (for the fact, also those of the hops
+        it carries)."""
+        def on(hop: str | None) -> bool:
+            if table == self.fact:
+                return hop is None or hop in carried
+            return hop is not None and self.hop(hop).table == table
+
+        cols: list[str] = []
+        if table == self.fact:
+            cols.append(self.fact_key)
+        for h in self.hops:
+            if h.table == table:
+                cols.append(h.key)
+            parent_here = on(h.parent) if h.parent is not None else table == self.fact
+            if parent_here and h.name not in carried:
+                cols.append(h.key)
+        cols += [d.source_column for d in self.dimensions if on(d.hop)]
+        cols += [m.column for m in self.measures if on(m.hop)]
+        return list(dict.fromkeys(cols))
+
     def attribute_hop(self, column: str) -> str | None:
         """Hop whose table holds ``column`` as a dimension or measure column."""
         for d in self.dimensions:

@@ -145,20 +145,36 @@ def select_tasks(tasks: Sequence[int | str] | str | None) -> list[Analysis]:
     return chosen
 
 
+def tables_read(star: Star, chosen: Sequence[Analysis]) -> list[str]:
+    """The star tables the chosen analyses read: the fact and the tables of
+    the hops their dimensions, measures and filters reach."""
+    model, carried = star.model, star.fact_carries
+    hops: list[str] = []
+    for a in chosen:
+        attrs = ([model.dimension(d).hop for d in a.dimensions]
+                 + [model.measure(m).hop for m in a.measures]
+                 + [model.attribute_hop(r) for r in a.require])
+        for hop in attrs:
+            hops += model.hop_path(hop, carried)
+    return list(dict.fromkeys([model.fact] + [model.hop(h).table for h in hops]))
+
+
 def run_analyses(spark: SparkSession, star: Star, output_dir: str,
                  tasks: Sequence[int | str] | str | None = None) -> DataFrame:
     """Run the chosen analyses over one shared star and save their results.
 
     Each result goes to ``<output_dir>/analysis_<n>`` as one header CSV in
     the result's row order, and its chart points to
-    ``<output_dir>/analysis_<n>_chart``; rerunning replaces them. The star's
-    tables are persisted while the tasks run, so each source is read and
-    deduplicated once. Returns one row per task run: ``task_index`` and
+    ``<output_dir>/analysis_<n>_chart``; rerunning replaces them. The tables
+    the tasks read are deduplicated once, reduced to the columns the model
+    uses, and persisted (memory, then disk) while the tasks run; a lost
+    block is recomputed from its lineage. Returns one row per task run: ``task_index`` and
     ``row_count``, the rows written.
     """
     chosen = select_tasks(tasks)
-    shared = Star(star.model, {n: star.table(n).persist(StorageLevel.MEMORY_AND_DISK)
-                               for n in star.tables}, star.fact_carries, star.copies)
+    shared = Star(star.model, {n: star.rows(n, star.model.columns_of(n, star.fact_carries))
+                               .persist(StorageLevel.MEMORY_AND_DISK)
+                               for n in tables_read(star, chosen)}, star.fact_carries)
     rows = []
     try:
         for a in chosen:

@@ -148,7 +148,7 @@ def build_dim_date(movies: DataFrame, padding: int = YEAR_PADDING) -> DataFrame:
     the latest plus ``padding``, with ``dateKey`` equal to the year.
 
     The two bounds come from one distributed aggregate (two numbers reach
-    the driver); the years are then generated with ``spark.range``, spread
+    Spark's driver); the years are then generated with ``spark.range``, spread
     over tasks, so the planner knows the table's exact size when it decides
     whether to broadcast it. No year gives no rows.
     """
