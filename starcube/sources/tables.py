@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,12 +36,23 @@ def read_sources(spark: SparkSession, source_dir: str,
     return {name: read_source(spark, source_dir, name) for name in names}
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                 concurrent_jobs: int = 4) -> DataFrame:
     """Write each table as Parquet to ``<root>/<name>``, replacing an earlier
-    one, and return ``table_name`` and ``row_count`` of what was written."""
+    one, and return ``table_name`` and ``row_count`` of what was written.
+
+    The writes are independent Spark jobs, submitted from up to
+    ``concurrent_jobs`` threads so that small tables do not leave the
+    cluster idle while a large one runs.
+    """
     root = root.rstrip("/")
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
     counts = [spark.read.parquet(f"{root}/{name}")
               .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count")
