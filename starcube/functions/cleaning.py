@@ -19,8 +19,9 @@ MISSING_MARKERS = ("\\N", "NULL", "")
 
 # Numeric text accepted for integer columns: an optional sign, digits and an
 # optional decimal fraction ("1994", "1994.0", "-3.5"). Group 1 is the
-# integer part, so extracting it truncates toward zero.
-NUMERIC_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+# integer part, so extracting it truncates toward zero. \z anchors at the
+# very end, where $ would also accept a trailing line break.
+NUMERIC_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Longest text the warehouse columns hold (VARCHAR(255)).
 MAX_TEXT_LENGTH = 255

@@ -30,3 +30,31 @@ def test_flags(spark):
 def test_length_counts_characters_not_bytes(spark):
     df = spark.createDataFrame([("é" * 255,), ("é" * 256,), ("a" * 300,), (None,)], "v string")
     assert [r[0] for r in df.select(is_too_long("v")).collect()] == [False, True, True, False]
+
+
+def test_parsers_agree_with_a_plain_python_version(spark):
+    import random
+    import re
+
+    rnd = random.Random(11)
+    alphabet = "0123456789+-. aN\\"
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(3000)]
+    values += ["\\N", "NULL", "", None, "2147483647", "2147483648", "-2147483648", "-2147483649",
+               "1994\n", "\n1994", "19\n94"]
+    pattern = re.compile(r"([+-]?[0-9]+)([.][0-9]*)?")
+
+    def want_int(v):
+        if v is None or not pattern.fullmatch(v):
+            return None
+        n = int(pattern.fullmatch(v).group(1))
+        return n if -2**31 <= n < 2**31 else None
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select("v", parse_int("v").alias("n"), is_bad_int("v").alias("bad"),
+                    clean_text("v").alias("t")).collect()
+    for row in got:
+        v = row.v
+        missing = v is None or v in ("\\N", "NULL", "")
+        assert row.n == want_int(v), v
+        assert row.bad == (not missing and want_int(v) is None), v
+        assert row.t == (None if missing else v), v
