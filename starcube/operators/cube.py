@@ -18,11 +18,12 @@ task, not a third of the rows in one partition.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcube.model import MEAN, SUM, TRUNCATED_MEAN, Hop, Measure, Star
+from starcube.model import MEAN, SUM, TRUNCATED_MEAN, Dimension, Hop, Measure, Star
 
 ORDER_BY_MEASURES = "measures"
 ORDER_BY_DIMENSIONS = "dimensions"
@@ -107,6 +108,59 @@ def dimension_order(dimensions: Sequence[str]) -> list[Column]:
     return [F.col(d).asc_nulls_first() for d in dimensions]
 
 
+@dataclass
+class _Route:
+    """The hops a query joins, in join order, and what each contributes.
+
+    Hops whose attributes the fact carries count as the fact (key ``None``).
+    """
+
+    plan: list[Hop]
+    dims_on: dict[str | None, list[Dimension]]
+    measures_on: dict[str | None, list[Measure]]
+    required_on: dict[str | None, list[str]]
+    carried: frozenset[str]
+
+    def home(self, hop: str | None) -> str | None:
+        return None if hop is None or hop in self.carried else hop
+
+    def parent_of(self, h: Hop) -> str | None:
+        return self.home(h.parent)
+
+    def columns_of(self, hop: str | None, key_of_hop: str | None = None) -> list[str]:
+        """Columns read from the fact (``None``) or a hop's table: its join
+        key, the keys of the hops joined through it, its attributes."""
+        children = [u.key for u in self.plan if self.parent_of(u) == hop]
+        return _unique(([key_of_hop] if key_of_hop else []) + children
+                       + [d.source_column for d in self.dims_on[hop]]
+                       + [m.column for m in self.measures_on[hop]]
+                       + self.required_on.get(hop, []))
+
+
+def _route(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
+           require: Sequence[str]) -> _Route:
+    model, carried = star.model, star.fact_carries
+
+    def home(hop: str | None) -> str | None:
+        return None if hop is None or hop in carried else hop
+
+    required: dict[str | None, list[str]] = {}
+    for attr in require:
+        required.setdefault(home(model.attribute_hop(attr)), []).append(attr)
+    needed: list[str] = []
+    for hop in [d.hop for d in ds] + [m.hop for m in ms] + [model.attribute_hop(a) for a in require]:
+        for h in model.hop_path(hop, carried):
+            if h not in needed:
+                needed.append(h)
+    order_of = {h.name: i for i, h in enumerate(model.hops)}
+    depth = {n: len(model.hop_path(n, carried)) for n in needed}
+    plan = [model.hop(n) for n in sorted(needed, key=lambda n: (depth[n], order_of[n]))]
+    return _Route(plan,
+                  {hop: [d for d in ds if home(d.hop) == hop] for hop in [None, *needed]},
+                  {hop: [m for m in ms if home(m.hop) == hop] for hop in [None, *needed]},
+                  required, carried)
+
+
 def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
          require: Sequence[str] = (), order: str | None = ORDER_BY_MEASURES) -> DataFrame:
     """Aggregate ``measures`` grouped by ``dimensions``.
@@ -123,93 +177,57 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
         raise ValueError("at least one dimension is required")
     ms = [model.measure(n) for n in _unique(measures)]
     ds = [model.dimension(n) for n in _unique(dimensions)]
-
-    def home(hop: str | None) -> str | None:
-        return None if hop is None or hop in star.fact_carries else hop
-
-    required: dict[str | None, list[str]] = {}
-    for attr in require:
-        required.setdefault(home(model.attribute_hop(attr)), []).append(attr)
-
-    # The hops to join: those holding a requested attribute, plus ancestors.
-    needed: list[str] = []
-
-    def need(hop: str | None) -> None:
-        while hop is not None and hop not in needed:
-            needed.append(hop)
-            hop = model.hop(hop).parent
-            hop = home(hop)
-
-    for hop in [home(d.hop) for d in ds] + [home(m.hop) for m in ms] + list(required):
-        need(hop)
-
-    def depth(name: str) -> int:
-        h, k = model.hop(name), 0
-        while h.parent is not None and home(h.parent) is not None:
-            h, k = model.hop(h.parent), k + 1
-        return k
-
-    order_of = {h.name: i for i, h in enumerate(model.hops)}
-    plan: list[Hop] = [model.hop(n) for n in sorted(needed, key=lambda n: (depth(n), order_of[n]))]
-
-    def parent_of(h: Hop) -> str | None:
-        return home(h.parent)
-
-    dims_on = {hop: [d for d in ds if home(d.hop) == hop] for hop in [None, *needed]}
-    meas_on = {hop: [m for m in ms if home(m.hop) == hop] for hop in [None, *needed]}
-    weighted = any(meas_on[h.name] for h in plan)
+    route = _route(star, ds, ms, require)
+    plan = route.plan
+    weighted = any(route.measures_on[h.name] for h in plan)
 
     # Rows at the fact's grain, with measures turned into partials.
-    fact_keys = _unique(h.key for h in plan if parent_of(h) is None)
-    fact_cols = _unique(fact_keys + [d.source_column for d in dims_on[None]]
-                        + [m.column for m in meas_on[None]] + required.get(None, []))
-    rows = star.rows(model.fact, fact_cols)
-    for attr in required.get(None, []):
+    rows = star.rows(model.fact, route.columns_of(None))
+    for attr in route.required_on.get(None, []):
         rows = rows.where(F.col(attr).isNotNull())
+    fact_keys = _unique(h.key for h in plan if route.parent_of(h) is None)
     select = [F.col(k) for k in fact_keys]
-    select += [F.col(d.source_column).alias(d.name) for d in dims_on[None]]
-    for m in meas_on[None]:
+    select += [F.col(d.source_column).alias(d.name) for d in route.dims_on[None]]
+    for m in route.measures_on[None]:
         select += _partials(m, F.col(m.column), None)
     if weighted:
         select.append(F.lit(1).cast("long").alias(_ROWS))
     rows = rows.select(*select)
+    # Columns whose values identify a row; pre-aggregating by a superset of
+    # them cannot merge anything, so it is skipped.
     grain: set[str] | None = {model.fact_key} if model.fact_key in fact_keys else None
-    present_dims = [d.name for d in dims_on[None]]
-    partials = _partial_names(meas_on[None]) + ([_ROWS] if weighted else [])
+    present_dims = [d.name for d in route.dims_on[None]]
+    partials = _partial_names(route.measures_on[None]) + ([_ROWS] if weighted else [])
     done: set[str] = set()
 
+    def reachable(hops: list[Hop]) -> list[str]:
+        return [u.key for u in hops if route.parent_of(u) is None or route.parent_of(u) in done]
+
     for i, h in enumerate(plan):
         later = plan[i + 1:]
-        pending = _unique([h.key] + [u.key for u in later
-                                     if parent_of(u) is None or parent_of(u) in done])
-        group_keys = _unique(pending + present_dims)
+        group_keys = _unique([h.key] + reachable(later) + present_dims)
         if not h.small and (grain is None or not grain <= set(group_keys)):
             rows = rows.groupBy(*group_keys).agg(*[F.sum(p).alias(p) for p in partials])
             grain = set(group_keys)
 
-        children = [u for u in later if u.parent == h.name]
-        cols = _unique([h.key] + [u.key for u in children]
-                       + [d.source_column for d in dims_on[h.name]]
-                       + [m.column for m in meas_on[h.name]]
-                       + required.get(h.name, []))
-        table = star.rows(h.table, cols)
-        for attr in required.get(h.name, []):
+        table = star.rows(h.table, route.columns_of(h.name, h.key))
+        for attr in route.required_on.get(h.name, []):
             table = table.where(F.col(attr).isNotNull())
         rows = rows.join(table, h.key, "inner")
         done.add(h.name)
 
-        if meas_on[h.name]:
+        hop_measures = route.measures_on[h.name]
+        if hop_measures:
             weight = F.col(_ROWS) if weighted else None
-            rows = rows.select("*", *[c for m in meas_on[h.name]
+            rows = rows.select("*", *[c for m in hop_measures
                                       for c in _partials(m, F.col(m.column), weight)])
-            partials = partials + _partial_names(meas_on[h.name])
-        for d in dims_on[h.name]:
+            partials = partials + _partial_names(hop_measures)
+        for d in route.dims_on[h.name]:
             if d.name != d.source_column:
                 rows = rows.withColumnRenamed(d.source_column, d.name)
-        present_dims += [d.name for d in dims_on[h.name]]
+        present_dims += [d.name for d in route.dims_on[h.name]]
 
-        still = {u.key for u in later if parent_of(u) is None or parent_of(u) in done}
-        keep = _unique([c for c in still] + present_dims + partials)
+        keep = _unique(reachable(later) + present_dims + partials)
         dropped = set(rows.columns) - set(keep)
         rows = rows.select(*keep)
         if not h.unique or (grain is not None and grain & dropped):
@@ -245,43 +263,13 @@ def joined_rows(star: Star, dimensions: Sequence[str], measures: Sequence[str] =
     model = star.model
     ds = [model.dimension(n) for n in _unique(dimensions)]
     ms = [model.measure(n) for n in _unique(measures)]
-
-    def home(hop: str | None) -> str | None:
-        return None if hop is None or hop in star.fact_carries else hop
-
-    needed: list[str] = []
-    for hop in [home(d.hop) for d in ds] + [home(m.hop) for m in ms] + \
-            [home(model.attribute_hop(a)) for a in require]:
-        while hop is not None and hop not in needed:
-            needed.append(hop)
-            hop = home(model.hop(hop).parent)
-    order_of = {h.name: i for i, h in enumerate(model.hops)}
-
-    def depth(name: str) -> int:
-        h, k = model.hop(name), 0
-        while home(h.parent) is not None:
-            h, k = model.hop(h.parent), k + 1
-        return k
-
-    plan = [model.hop(n) for n in sorted(needed, key=lambda n: (depth(n), order_of[n]))]
-    columns_of: dict[str | None, list[str]] = {None: [model.fact_key]}
-    for h in plan:
-        columns_of[h.name] = [h.key]
-        columns_of.setdefault(home(h.parent), []).append(h.key)
-    for d in ds:
-        columns_of[home(d.hop)].append(d.source_column)
-    for m in ms:
-        columns_of[home(m.hop)].append(m.column)
-    for a in require:
-        columns_of[home(model.attribute_hop(a))].append(a)
-
-    rows = star.rows(model.fact, _unique(columns_of[None]))
-    for h in plan:
-        rows = rows.join(star.rows(h.table, _unique(columns_of[h.name])), h.key, "inner")
+    route = _route(star, ds, ms, require)
+    rows = star.rows(model.fact, _unique([model.fact_key] + route.columns_of(None)))
+    for h in route.plan:
+        rows = rows.join(star.rows(h.table, route.columns_of(h.name, h.key)), h.key, "inner")
     for a in require:
         rows = rows.where(F.col(a).isNotNull())
-    out = _unique([model.fact_key] + [d.source_column for d in ds] + [m.column for m in ms])
-    return rows.select(*out).select(
+    return rows.select(
         model.fact_key, *[F.col(d.source_column).alias(d.name) for d in ds],
         *[F.col(c) for c in _unique(m.column for m in ms)])
 
