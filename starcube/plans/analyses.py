@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from starcube.functions import label_for
 from starcube.model import Star
 from starcube.operators.cube import ORDER_BY_DIMENSIONS, ORDER_BY_MEASURES, cube
+from starcube.plans.movies import star_views
 from starcube.sources.csv import read_csv, write_csv
+from starcube.sources.sql import run_sql
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +45,14 @@ class Analysis:
     chart: Chart
     order: str | None = ORDER_BY_MEASURES
     require: tuple[str, ...] = field(default_factory=tuple)
+    sql: str | None = None
 
     def run(self, star: Star) -> DataFrame:
+        """The result: from ``sql`` over the star's tables registered by
+        name when given, otherwise from the cube parameters."""
+        if self.sql is not None:
+            spark = star.fact.sparkSession
+            return run_sql(spark, star_views(star), self.sql).select(*self.columns)
         result = cube(star, self.measures, self.dimensions, require=self.require,
                       order=self.order)
         return result.select(*self.columns)
@@ -124,16 +132,20 @@ def all_chart_points(star: Star, tasks: Sequence[int] | None = None) -> DataFram
     return out
 
 
-def select_tasks(tasks: Sequence[int | str] | str | None) -> list[Analysis]:
+def select_tasks(tasks: Sequence[int | str | Analysis] | str | None) -> list[Analysis]:
     """The analyses to run: all of them for ``None``, ``[]`` or ``"all"``,
-    otherwise those given, in the order given. Unknown numbers are reported
-    as a warning and skipped."""
+    otherwise those given, in the order given: stored analyses by number, or
+    ``Analysis`` objects of the caller's own. Unknown numbers are reported as
+    a warning and skipped."""
     if tasks is None or tasks == "all" or (not isinstance(tasks, str) and len(tasks) == 0):
         return list(ANALYSES)
     if isinstance(tasks, str):
         tasks = [tasks]
     chosen = []
     for t in tasks:
+        if isinstance(t, Analysis):
+            chosen.append(t)
+            continue
         if t == "all":
             chosen.extend(ANALYSES)
             continue
@@ -149,6 +161,8 @@ def tables_read(star: Star, chosen: Sequence[Analysis]) -> list[str]:
     """The star tables the chosen analyses read: the fact and the tables of
     the hops their dimensions, measures and filters reach."""
     model, carried = star.model, star.fact_carries
+    if any(a.sql is not None for a in chosen):
+        return list(star.tables)
     hops: list[str] = []
     for a in chosen:
         attrs = ([model.dimension(d).hop for d in a.dimensions]

@@ -43,14 +43,20 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True,
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool = True, infer_types: bool = False) -> DataFrame:
     """Header CSV with columns bound by header name, not position.
 
     With a ``schema`` the named columns are cast to its types and put in its
-    order; without one every column is text.
+    order. Without one every column is text, or, with ``infer_types``, typed
+    by Spark's sampling of the values (an extra pass over the files).
     """
     df = read_csv_text(spark, path, multi_line=multi_line)
     if schema is None:
+        if infer_types:
+            return (spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
+                    .option("ignoreLeadingWhiteSpace", "false")
+                    .option("ignoreTrailingWhiteSpace", "false")
+                    .option("nullValue", _READ_NULL).option("inferSchema", "true").csv(path))
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:

@@ -26,3 +26,26 @@ def test_default_selection_is_all_five():
     assert [a.index for a in an.select_tasks(None)] == [1, 2, 3, 4, 5]
     assert [a.index for a in an.select_tasks([])] == [1, 2, 3, 4, 5]
     assert [a.index for a in an.select_tasks("all")] == [1, 2, 3, 4, 5]
+
+
+def test_tasks_can_be_written_in_sql(spark):
+    out = scratch_path(spark, "analyses-sql-test")
+    star = analytic_star(sources(spark))
+    task = an.Analysis(
+        6, "Votes per title type", (), (), ("titleType", "votes"),
+        an.Chart("bar", "titleType", "votes"),
+        sql="SELECT m.titleType, SUM(f.numVotes) AS votes FROM Fact_MovieData f "
+            "JOIN DimMovie m ON f.movieId = m.movieId GROUP BY m.titleType ORDER BY votes DESC")
+    report = an.run_analyses(spark, star, out, tasks=[task, 3]).collect()
+    assert [(r.task_index, r.row_count) for r in report] == [(6, 2), (3, 2)]
+    saved = read_csv_in_order(spark, f"{out}/analysis_6").collect()
+    assert [(r.titleType, r.votes) for r in saved] == [("movie", "4000000005"), ("short", "10")]
+
+
+def test_sql_task_sees_each_row_once(spark):
+    from tests.fixture_data import ROWS
+    doubled = {name: rows + rows for name, rows in ROWS.items()}
+    star = analytic_star(sources(spark, doubled))
+    task = an.Analysis(7, "Titles", (), (), ("n",), an.Chart("bar", "n", "n"),
+                       sql="SELECT COUNT(*) AS n FROM Fact_MovieData")
+    assert task.run(star).collect()[0].n == 4
