@@ -179,7 +179,3 @@ class Star:
         key = list(self.copies[name]) or list(df.columns)
         wide = key + [c for c in cols if c not in key]
         return df.select(*wide).distinct().select(*cols)
-
-    def views(self) -> dict[str, DataFrame]:
-        """Every table with each underlying row once."""
-        return {name: self.rows(name) for name in self.tables}

@@ -246,11 +246,6 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
     return result
 
 
-def dimension_names(star: Star) -> list[str]:
-    """Names a caller may group by."""
-    return [d.name for d in star.model.dimensions]
-
-
 def joined_rows(star: Star, dimensions: Sequence[str], measures: Sequence[str] = (),
                 require: Sequence[str] = ()) -> DataFrame:
     """The rows a cube aggregates: one per fact row and bridge match.

@@ -34,8 +34,6 @@ MOVIE_SOURCES = ("movies",)
 GENRE_SOURCES = ("movies", "movie_genres", "genres")
 PERSON_SOURCES = ("movies", "principals", "persons")
 PROFESSION_SOURCES = ("movies", "principals", "name_professions", "professions")
-NAME_PROFESSION_SOURCES = ("movies", "principals", "persons", "name_professions",
-                           "professions")
 ANALYSIS_SOURCES = ("movies", "movie_genres", "genres", "principals", "persons")
 
 
