@@ -24,10 +24,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
                       for f in schema.fields])
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One source table, ``<source_dir>/<name>.parquet``, with its declared schema."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    return conform(df, SOURCE_SCHEMAS[name])
+def read_source(spark: SparkSession, source_dir: str, name: str,
+                infer_schema: bool = False) -> DataFrame:
+    """One source table, ``<source_dir>/<name>.parquet``, with its declared schema.
+
+    Parquet binds the declared columns by name, so no file footer has to be
+    read to plan the job; a column absent from the files reads as null. With
+    ``infer_schema`` the files' own schema is read first and each declared
+    column is cast from it, which also accepts narrower stored types.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    if infer_schema:
+        return conform(spark.read.parquet(path), SOURCE_SCHEMAS[name])
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
 def read_sources(spark: SparkSession, source_dir: str,
