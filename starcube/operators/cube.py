@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starcube.model import MEAN, SUM, TRUNCATED_MEAN, Dimension, Hop, Measure, Star
 
@@ -162,13 +163,19 @@ def _route(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
 
 
 def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
-         require: Sequence[str] = (), order: str | None = ORDER_BY_MEASURES) -> DataFrame:
+         require: Sequence[str] = (), order: str | None = ORDER_BY_MEASURES,
+         collation: str | None = None) -> DataFrame:
     """Aggregate ``measures`` grouped by ``dimensions``.
 
     ``require`` names attributes that must be present: rows where any of them
     is null are left out before aggregating. ``order`` is
     ``"measures"`` (best first, ties by group), ``"dimensions"`` (by group)
     or ``None``. Output columns are the measures, then the dimensions.
+
+    Text labels group by exact value. ``collation`` (a Spark collation such
+    as ``"UNICODE_CI_RTRIM"``) groups text dimensions by that comparison
+    instead, so ``Movie`` and ``movie `` fall together; the label shown is
+    one of the group's spellings.
     """
     model = star.model
     if not measures:
@@ -234,7 +241,12 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
             grain = None
 
     dim_names = [d.name for d in ds]
-    result = (rows.groupBy(*dim_names)
+    group_by = [F.col(d) for d in dim_names]
+    if collation:
+        text = {f.name for f in rows.schema.fields if isinstance(f.dataType, StringType)}
+        group_by = [F.collate(F.col(d), collation).alias(d) if d in text else F.col(d)
+                    for d in dim_names]
+    result = (rows.groupBy(*group_by)
               .agg(*[F.sum(p).alias(p) for p in partials])
               .select(*[_final(m) for m in ms], *dim_names))
     if order == ORDER_BY_MEASURES:

@@ -95,3 +95,15 @@ def test_exact_repeats_count_once(spark):
         (8.5, 4_000_000_000, "Drama"), (7.5, 2_000_000_010, "Crime")]
     result = rows(cube(star2, ["averageRating", "numVotes"], ["profession"]))
     assert result[0][1:] == (6_000_000_000, "writer")
+
+
+def test_collation_merges_case_and_trailing_space_variants(spark):
+    from tests.fixture_data import ROWS
+    movies = list(ROWS["movies"])
+    movies[2] = ("m3", "Movie ",) + movies[2][2:]
+    star2 = analytic_star(sources(spark, dict(ROWS, movies=movies)))
+    exact = rows(cube(star2, ["numVotes"], ["titleType"], order=None))
+    assert sorted(exact, key=repr) == sorted([(4_000_000_005, "movie"), (10, "Movie ")], key=repr)
+    merged = rows(cube(star2, ["numVotes"], ["titleType"], order=None,
+                       collation="UNICODE_CI_RTRIM"))
+    assert len(merged) == 1 and merged[0][0] == 4_000_000_015
