@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from starcube.operators.cube import (ORDER_BY_MEASURES, cube, dimension_order, joined_rows,
@@ -38,6 +37,7 @@ ANALYSIS_SOURCES = ("movies", "movie_genres", "genres", "principals", "persons")
 
 
 def star_from(spark: SparkSession, source_dir: str, names: tuple[str, ...]):
+    """The analytic star over the named sources (exact repeats counted once)."""
     return analytic_star(read_sources(spark, source_dir, names))
 
 
@@ -52,6 +52,7 @@ _DIMENSION_SOURCES = {
 
 
 def sources_for(dimensions) -> tuple[str, ...]:
+    """The sources a cube over ``dimensions`` reads."""
     names: list[str] = ["movies"]
     for d in dimensions:
         for s in _DIMENSION_SOURCES.get(d, MOVIE_SOURCES):

@@ -7,18 +7,11 @@ user, password); nothing here reads credentials from the environment.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Rows sent per INSERT batch when appending.
 DEFAULT_BATCH_SIZE = 10_000
 
 
-def key_range(df: DataFrame, column: str) -> tuple[int | None, int | None]:
-    """Smallest and largest value of ``column``: one small aggregate."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row.lo, row.hi
-
-
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                partition_column: str | None = None, lower_bound: int | None = None,
                upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
