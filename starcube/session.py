@@ -13,10 +13,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join
-# partitions; broadcasting stays bounded by Spark's size threshold.
+# partitions; broadcasting stays bounded by Spark's size threshold. On a
+# large cluster set spark.sql.shuffle.partitions (or
+# spark.sql.adaptive.coalescePartitions.initialPartitionNum) high enough
+# that the largest shuffle, the credits, splits into partitions near the
+# advisory size; adaptive execution merges the small ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
