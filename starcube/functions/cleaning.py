@@ -70,58 +70,44 @@ def is_too_long_sql(name: str, limit: int = MAX_TEXT_LENGTH) -> str:
     return f"coalesce(char_length({_ident(name)}) > {limit}, false)"
 
 
-def is_missing(c: Column | str) -> Column:
+def is_missing(name: str) -> Column:
     """True when the value is null or one of the missing-value markers."""
-    if isinstance(c, str):
-        return F.expr(is_missing_sql(c))
-    return c.isNull() | c.isin(*MISSING_MARKERS)
+    return F.expr(is_missing_sql(name))
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_text(name: str) -> Column:
     """The text unchanged, or null when it is a missing-value marker.
 
     Case, spaces and Unicode form are kept exactly.
     """
-    if isinstance(c, str):
-        return F.expr(clean_text_sql(c))
-    return F.when(~c.isin(*MISSING_MARKERS), c)
+    return F.expr(clean_text_sql(name))
 
 
-def parse_int(c: Column | str) -> Column:
+def parse_int(name: str) -> Column:
     """Integer value of year or minute text, truncated toward zero.
 
     ``"1994"`` and ``"1994.0"`` give 1994, ``"-2.5"`` gives -2. Missing
     markers, other text (``"90 min"``) and values beyond the integer range
     give null.
     """
-    if isinstance(c, str):
-        return F.expr(parse_int_sql(c))
-    return F.regexp_extract(c, NUMERIC_TEXT, 1).try_cast("int")
+    return F.expr(parse_int_sql(name))
 
 
-def parse_flag(c: Column | str) -> Column:
+def parse_flag(name: str) -> Column:
     """Boolean of a ``0``/``1`` flag; anything else, missing or junk, is null."""
-    if isinstance(c, str):
-        return F.expr(parse_flag_sql(c))
-    return F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
+    return F.expr(parse_flag_sql(name))
 
 
-def is_bad_int(c: Column | str) -> Column:
+def is_bad_int(name: str) -> Column:
     """True for a present value that does not convert to an integer."""
-    if isinstance(c, str):
-        return F.expr(is_bad_int_sql(c))
-    return ~is_missing(c) & parse_int(c).isNull()
+    return F.expr(is_bad_int_sql(name))
 
 
-def is_bad_flag(c: Column | str) -> Column:
+def is_bad_flag(name: str) -> Column:
     """True for a present value that is neither ``0`` nor ``1``."""
-    if isinstance(c, str):
-        return F.expr(is_bad_flag_sql(c))
-    return ~is_missing(c) & ~c.isin("0", "1")
+    return F.expr(is_bad_flag_sql(name))
 
 
-def is_too_long(c: Column | str, limit: int = MAX_TEXT_LENGTH) -> Column:
+def is_too_long(name: str, limit: int = MAX_TEXT_LENGTH) -> Column:
     """True for text longer than ``limit`` characters (not bytes)."""
-    if isinstance(c, str):
-        return F.expr(is_too_long_sql(c, limit))
-    return F.coalesce(F.char_length(c) > limit, F.lit(False))
+    return F.expr(is_too_long_sql(name, limit))

@@ -67,12 +67,12 @@ def orphan_references(child: DataFrame, column: str, parent: DataFrame,
     """``value`` (as text) and ``rows`` for each non-null reference in
     ``child.column`` with no equal ``parent.parent_column``.
 
-    The child is first reduced to one row per referenced value, so the
-    anti-join shuffles distinct values only.
+    Both sides are first reduced to one row per value, so the anti-join
+    shuffles distinct values only, however often a key repeats.
     """
     values = (child.where(F.col(column).isNotNull())
               .groupBy(column).agg(F.count(F.lit(1)).alias(_ROWS)))
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
     return (values.join(keys, column, "left_anti")
             .select(F.col(column).cast("string").alias("value"), F.col(_ROWS)))
 

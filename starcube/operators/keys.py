@@ -2,51 +2,66 @@
 
 A window ``row_number()`` with no partitioning would send every row through
 one task, and ``monotonically_increasing_id`` leaves gaps between
-partitions. Instead each partition is counted, the counts are turned into
-running offsets (one row per partition, so that small window is cheap), and
-the offsets are broadcast back and added to each row's position inside its
-partition. The input is scanned twice, once for the counts and once for the
-rows, so it must yield the same partitions both times: a file scan does, and
-anything else should be checkpointed first (``numbered(..., stable=False)``).
+partitions. Instead the rows of each part of the input are counted, the
+counts are turned into running offsets (one row per part, so that small
+window is cheap), and each row adds its position inside its part.
+
+The input is read twice, once for the counts and once for the rows, and
+Spark may split files differently each time, as it sizes splits by the cores
+it has at that moment. For a plain scan of Parquet files the parts are
+therefore the files, and the position is the row's index in its file. Any
+other input is written to the checkpoint folder first, which fixes its
+partitions.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART = "__starcube_part"
-_ROW_ID = "__starcube_row_id"
-_COUNT = "__starcube_count"
+_POSITION = "__starcube_position"
 _OFFSET = "__starcube_offset"
 
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position inside the partition in the lower 33 bits.
-_POSITION_BITS = 33
+_POSITION_MASK = (1 << 33) - 1
+
+
+def _by_file(df: DataFrame) -> DataFrame | None:
+    """``df`` tagged with each row's file and index in it, or None where the
+    rows are not all the rows of Parquet files, each once."""
+    try:
+        tagged = df.select("*", F.col("_metadata.file_path").alias(_PART),
+                           F.col("_metadata.row_index").alias(_POSITION))
+    except AnalysisException:
+        return None
+    files = tagged.groupBy(_PART).agg(
+        (F.count(F.lit(1)) == F.count(_POSITION)).alias("known"),
+        (F.count(F.lit(1)) == F.max(_POSITION) + 1).alias("whole"))
+    whole = files.agg(F.bool_and(F.col("known") & F.col("whole"))).first()[0]
+    return tagged if whole else None
 
 
-def numbered(df: DataFrame, name: str, start: int = 1, order_by: list[Column] | None = None,
-             stable: bool = True) -> DataFrame:
+def numbered(df: DataFrame, name: str, start: int = 1,
+             order_by: list[Column] | None = None) -> DataFrame:
     """``df`` with a ``name`` column holding dense numbers from ``start``.
 
-    Without ``order_by`` the numbers follow the current partition order and
-    no shuffle is needed. With ``order_by`` the rows are first range
-    partitioned and sorted, and the sorted result is checkpointed so that the
-    sampled range bounds cannot differ between the two passes. Set
-    ``stable=False`` for an input whose partitions are not reproducible.
+    Without ``order_by`` the numbers follow the input's own order, file by
+    file, and no shuffle is needed. With ``order_by`` the rows are first range
+    partitioned and sorted, and the sorted result is checkpointed.
     """
-    if order_by:
-        df = df.sort(*order_by).checkpoint(eager=True)
-    elif not stable:
-        df = df.checkpoint(eager=True)
-    tagged = df.select("*", F.spark_partition_id().alias(_PART),
-                       F.monotonically_increasing_id().alias(_ROW_ID))
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
+    tagged = None if order_by else _by_file(df)
+    if tagged is None:
+        fixed = (df.sort(*order_by) if order_by else df).checkpoint(eager=True)
+        tagged = fixed.select("*", F.spark_partition_id().alias(_PART),
+                              F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))
+                              .alias(_POSITION))
+    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_OFFSET))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
-    position = F.col(_ROW_ID) - F.shiftleft(F.col(_PART).cast("long"), _POSITION_BITS)
-    # One offsets row per input partition: small by construction.
+    offsets = counts.select(_PART, F.coalesce(F.sum(_OFFSET).over(running), F.lit(0)).alias(_OFFSET))
+    # One offsets row per input file or partition: small by construction.
     return (tagged.join(F.broadcast(offsets), _PART)
-            .withColumn(name, F.col(_OFFSET) + position + F.lit(start))
-            .drop(_PART, _ROW_ID, _OFFSET))
+            .withColumn(name, F.col(_OFFSET) + F.col(_POSITION) + F.lit(start))
+            .drop(_PART, _POSITION, _OFFSET))

@@ -82,17 +82,13 @@ ANALYSES: tuple[Analysis, ...] = (
 
 ANALYSIS_BY_INDEX = {a.index: a for a in ANALYSES}
 
-# Analysis 3 written as SQL over the star tables: mean rating and truncated
-# mean runtime per genre, a movie counting fully in each of its genres.
-GENRE_RUNTIME_SQL = """
-SELECT g.genreName,
-       AVG(f.averageRating) AS averageRating,
-       CAST(SUM(m.runtimeMinutes) DIV COUNT(m.runtimeMinutes) AS INT) AS averageRuntime
-FROM Fact_MovieData f
-JOIN DimMovie m ON f.movieId = m.movieId
-JOIN Bridge_MovieGenres b ON m.movieId = b.movieId
-JOIN DimGenre g ON b.genreId = g.genreId
-GROUP BY g.genreName
+# An example of SQL over the star tables: how votes spread over the decades.
+DECADE_VOTES_SQL = """
+SELECT startYear DIV 10 * 10 AS decade, COUNT(*) AS titles, SUM(numVotes) AS votes
+FROM DimMovie JOIN Fact_MovieData USING (movieId)
+WHERE startYear IS NOT NULL
+GROUP BY 1
+ORDER BY 1
 """
 
 

@@ -318,8 +318,8 @@ def load_warehouse(spark: SparkSession, source_dir: str,
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str,
-                      warehouse: wh.Warehouse | None = None, drop: bool = True) -> DataFrame:
-    """Drop the warehouse's tables (an explicit request) and load afresh."""
+                      warehouse: wh.Warehouse | None = None, drop: bool = False) -> DataFrame:
+    """Drop the warehouse's tables and load afresh; refused without ``drop=True``."""
     return wh.rebuild_warehouse(spark, warehouse or fresh_warehouse(spark),
                                 read_sources(spark, source_dir), drop=drop)
 
@@ -345,7 +345,7 @@ def csv_sink_result(spark: SparkSession, source_dir: str, output_dir: str | None
     return read_csv_in_order(spark, path, result.schema)
 
 
-def sql_query(spark: SparkSession, source_dir: str, query: str = an.GENRE_RUNTIME_SQL) -> DataFrame:
+def sql_query(spark: SparkSession, source_dir: str, query: str = an.DECADE_VOTES_SQL) -> DataFrame:
     """Run SQL over the star tables registered as views by name."""
     star = star_from(spark, source_dir, SOURCE_NAMES)
     return run_sql(spark, mv.star_views(star), query)

@@ -270,9 +270,15 @@ def table_star(tables: dict[str, DataFrame]) -> Star:
 
 def star_views(star: Star) -> dict[str, DataFrame]:
     """The star's tables with exactly their star columns and each row once,
-    for SQL."""
+    for SQL.
+
+    Copies are told by a table's key where it has one, so a query reads only
+    the columns it names and that key.
+    """
     views = {}
     for name in star.tables:
         cols = [c for c in STAR_SCHEMAS[name].fieldNames() if c in star.table(name).columns]
-        views[name] = star.rows(name, cols)
+        key = star.copies.get(name)
+        views[name] = (star.table(name).select(*cols).dropDuplicates(list(key)) if key
+                       else star.rows(name, cols))
     return views

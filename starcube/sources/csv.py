@@ -87,17 +87,19 @@ def read_csv_in_order(spark: SparkSession, path: str, schema: StructType | None
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              null_value: str | None = None, mode: str = "overwrite") -> None:
+              null_value: str | None = None, mode: str = "overwrite",
+              quote_all: bool = False) -> None:
     """Write header CSV to the folder ``path``, replacing an earlier one.
 
     Row order is kept: a sorted DataFrame writes its range partitions to
     part files in order. ``single_file`` funnels the rows into one file; use
     it only for results of bounded size. ``null_value`` is the text written
-    for null (empty by default).
+    for null (empty by default). Fields are quoted where CSV needs it; with
+    ``quote_all`` every one is, so readers that trim keep edge spaces.
     """
     if single_file:
         df = df.coalesce(1)
-    writer = (df.write.mode(mode).options(**_COMMON)
+    writer = (df.write.mode(mode).options(**_COMMON).option("quoteAll", str(quote_all).lower())
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     if null_value is not None:
@@ -118,4 +120,4 @@ def write_star_csv(tables: dict[str, DataFrame], root: str) -> None:
     earlier one. Missing values are written as ``NULL``, booleans as
     ``true``/``false``, integers in decimal."""
     for name, df in tables.items():
-        write_csv(df, f"{root.rstrip('/')}/{name}", null_value=STAR_NULL)
+        write_csv(df, f"{root.rstrip('/')}/{name}", null_value=STAR_NULL, quote_all=True)

@@ -28,14 +28,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
                 infer_schema: bool = False) -> DataFrame:
     """One source table, ``<source_dir>/<name>.parquet``, with its declared schema.
 
-    Parquet binds the declared columns by name, so no file footer has to be
-    read to plan the job; a column absent from the files reads as null. With
-    ``infer_schema`` the files' own schema is read first and each declared
-    column is cast from it, which also accepts narrower stored types.
+    Parquet binds the declared columns by name and would read an absent one as
+    null, so the files' own schema is compared first: a missing column raises
+    an error. With ``infer_schema`` each declared column is cast from the
+    stored one, which also accepts narrower stored types.
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    stored = spark.read.parquet(path)
+    missing = [c for c in SOURCE_SCHEMAS[name].fieldNames() if c not in stored.columns]
+    if missing:
+        raise ValueError(f"source {name} at {path} lacks columns {missing}; it has {stored.columns}")
     if infer_schema:
-        return conform(spark.read.parquet(path), SOURCE_SCHEMAS[name])
+        return conform(stored, SOURCE_SCHEMAS[name])
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 

@@ -52,7 +52,12 @@ def test_chart_series_matches_each_analysis(spark, source_dir):
 
 
 def test_sql_query_agrees_with_the_cube(spark, source_dir):
-    via_sql = [tuple(r) for r in jobs.sql_query(spark, source_dir).collect()]
+    via_sql = [tuple(r) for r in jobs.sql_query(spark, source_dir, """
+        WITH titles AS (SELECT movieId, averageRating, runtimeMinutes FROM DimMovie
+                        JOIN Fact_MovieData USING (movieId))
+        SELECT genreName, mean(averageRating), int(sum(runtimeMinutes) DIV count(runtimeMinutes))
+        FROM DimGenre JOIN Bridge_MovieGenres USING (genreId) JOIN titles USING (movieId)
+        GROUP BY genreName""").collect()]
     via_cube = [tuple(r) for r in jobs.runtime_vs_rating_by_genre(spark, source_dir).collect()]
     assert_same_rows(via_sql, via_cube, rel=1e-9)
 
