@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcube.llm.common import table
+from starcube.llm.common import saved, table
 
 _WORD = re.compile(r"\w+")
 _GRADES = 3
@@ -63,28 +63,16 @@ def severity_grades(toxic: np.ndarray, hits: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + (hits > np.median(hits[toxic])), 0)
 
 
-def fit_severity(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 0.02, rounds: int = 400) -> SeverityModel:
-    """Fit the model to the word hashes of labelled texts.
+def fit_severity(words: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 0.02,
+                 rounds: int = 400) -> SeverityModel:
+    """Fit the model to labelled texts, each given as its hashes among the sorted ``words``.
 
-    Only words seen in at least three texts and clearly more often in toxic
-    ones than chance explains become features, so long clean texts do not
-    add up many small weights. Without texts of both kinds no text is toxic.
+    Without words, or without texts of both kinds, no text is toxic.
     """
-    none = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(_GRADES - 1, 50.0))
-    if not toxic.any() or toxic.all():
-        return none
-    sizes = np.array([len(t) for t in texts])
-    rows = np.repeat(np.arange(len(texts)), sizes)
-    words, columns = np.unique(np.concatenate(texts), return_inverse=True)
-    seen = np.bincount(columns, minlength=len(words))
-    bad = np.bincount(columns[toxic[rows]], minlength=len(words))
-    expected = seen * toxic.mean()
-    telling = (seen >= 3) & ((bad - expected) / np.sqrt(expected) > 4)
-    if not telling.any():
-        return none
-    number = np.cumsum(telling) - 1
-    kept = telling[columns]
-    rows, columns, words = rows[kept], number[columns[kept]], words[telling]
+    if not len(words) or not toxic.any() or toxic.all():
+        return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(_GRADES - 1, 50.0))
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    columns = np.searchsorted(words, np.concatenate(texts))
     grades = severity_grades(toxic, np.bincount(rows, minlength=len(texts)))
 
     # Parameters: word weights, the first threshold, and the log of each gap to the next.
@@ -120,7 +108,10 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_
     """Fit the model on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     ``label_col`` is 1 for toxic and 0 for clean; null labels, ids and texts
-    are left out. The sample's word hashes are all that reaches the caller.
+    are left out. Only words seen in at least three texts and clearly more
+    often in toxic ones than chance explains become features, so long clean
+    texts do not add up many small weights. Those words are counted where the
+    texts lie, and only they and their places reach the caller.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("toxic"))
@@ -134,10 +125,25 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_
 
     # At most ``sample`` small rows, so the broadcast is bounded.
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = (texts.join(F.broadcast(chosen), "id").select("toxic", "text")
-            .mapInArrow(hashed, "toxic boolean, words array<long>").toArrow())
-    words = [np.asarray(w.values).view(np.uint64) for w in rows["words"]]
-    return fit_severity(words, rows["toxic"].to_numpy().astype(bool))
+    rows = saved(texts.join(F.broadcast(chosen), "id").select("toxic", "text")
+                 .mapInArrow(hashed, "toxic boolean, words array<long>"), "word-hashes")
+    share = F.lit(float(rows.agg(F.mean(F.col("toxic").cast("int"))).first()[0] or 0))
+    expected = F.col("seen") * share
+    words = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.count(F.lit(1)).alias("seen"), F.count_if("toxic").alias("bad"))
+             .where((F.col("seen") >= 3) & (F.col("bad") - expected > 4 * F.sqrt(expected))).select("word").toArrow())
+    known = np.sort(words["word"].to_numpy().view(np.uint64))
+
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.intersect1d(np.asarray(w.values).view(np.uint64), known).view(np.int64)
+                     for w in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
+                                             ["toxic", "words"])
+
+    rows = rows.mapInArrow(narrowed, "toxic boolean, words array<long>").toArrow()
+    return fit_severity(known, [np.asarray(w.values).view(np.uint64) for w in rows["words"]],
+                        rows["toxic"].to_numpy().astype(bool))
 
 
 def toxicity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
