@@ -99,6 +99,13 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.n
             yield batch.column(0), terms, offsets[1:] - offsets[0]
 
 
+def _groups(first: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Some passages at a time, so their vectors take little memory: the first one's number and all edges."""
+    edges = np.append(first, size)
+    for low in range(0, len(first), 1024):
+        yield low, edges[low:low + 1025]
+
+
 def latent_space(read: DataFrame, items: Items, idf: np.ndarray, rank: int) -> np.ndarray:
     """Term weights times the leading singular directions of all passages, items included.
 
@@ -114,10 +121,11 @@ def latent_space(read: DataFrame, items: Items, idf: np.ndarray, rank: int) -> n
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, columns), np.float32)
         for _, terms, ends in _batches(batches):
-            own, first, _, _ = passages(terms, ends, telling, 1, 2)
-            if len(own):
-                sums = np.add.reduceat(weighted[own], first)
-                sums = np.repeat(sums, np.diff(first, append=len(own)), axis=0)
+            found, first, _, _ = passages(terms, ends, telling, 1, 2)
+            for _, edges in _groups(first, len(found)):
+                own = found[edges[0]:edges[-1]]
+                sums = np.add.reduceat(weighted[own], edges[:-1] - edges[0])
+                sums = np.repeat(sums, np.diff(edges), axis=0)
                 order = np.argsort(own, kind="stable")
                 start = np.flatnonzero(np.diff(own[order], prepend=-1))
                 total[own[order][start]] += np.add.reduceat(sums[order], start)
@@ -189,9 +197,7 @@ def _leaks(docs: DataFrame, ids: list, texts: list[str], item_kind: str, cosine:
         for docs_of, terms, ends in _batches(batches):
             own, first, text, start = passages(terms, ends, telling, WIDTH, 3)
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            edges = np.concatenate([first, [len(own)]])
-            for low in range(0, len(first), 8192):
-                part = edges[low:low + 8193]
+            for low, part in _groups(first, len(own)):
                 place = np.add.reduceat(space[own[part[0]:part[-1]]], part[:-1] - part[0])
                 near = place @ wanted.T / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)
                 for passage, item in zip(*np.nonzero(near >= cosine)):
