@@ -42,7 +42,7 @@ class Items:
         seen = Counter(w for item in own for w in set(item))
         self.vocabulary = {w: i for i, w in enumerate(sorted(seen), 1)}
         # Words that many items share, such as articles, tell nothing about one.
-        common = max(1, len(set(texts)) // 10)
+        common = max(1, len(set(texts)) // 50)
         self.telling = np.zeros(len(self.vocabulary) + 1, bool)
         self.telling[[i for w, i in self.vocabulary.items() if seen[w] <= common]] = True
         self.terms = [np.array([self.vocabulary[w] for w in item], np.int32) for item in own]
