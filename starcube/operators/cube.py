@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,28 +164,11 @@ def _route(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
                   required, carried)
 
 
-def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
-         require: Sequence[str] = (), order: str | None = ORDER_BY_MEASURES,
-         collation: str | None = None) -> DataFrame:
-    """Aggregate ``measures`` grouped by ``dimensions``.
-
-    ``require`` names attributes that must be present: rows where any of them
-    is null are left out before aggregating. ``order`` is
-    ``"measures"`` (best first, ties by group), ``"dimensions"`` (by group)
-    or ``None``. Output columns are the measures, then the dimensions.
-
-    Text labels group by exact value. ``collation`` (a Spark collation such
-    as ``"UNICODE_CI_RTRIM"``) groups text dimensions by that comparison
-    instead, so ``Movie`` and ``movie `` fall together; the label shown is
-    one of the group's spellings.
-    """
+def _measured(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
+              require: Sequence[str] = ()) -> DataFrame:
+    """Rows with the dimensions ``ds`` and the partial sums and counts of
+    ``ms``, joined along the star and not yet grouped by the dimensions."""
     model = star.model
-    if not measures:
-        raise ValueError("at least one measure is required")
-    if not dimensions:
-        raise ValueError("at least one dimension is required")
-    ms = [model.measure(n) for n in _unique(measures)]
-    ds = [model.dimension(n) for n in _unique(dimensions)]
     route = _route(star, ds, ms, require)
     plan = route.plan
     weighted = any(route.measures_on[h.name] for h in plan)
@@ -239,7 +224,31 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
         rows = rows.select(*keep)
         if not h.unique or (grain is not None and grain & dropped):
             grain = None
+    return rows
 
+
+def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
+         require: Sequence[str] = (), order: str | None = ORDER_BY_MEASURES,
+         collation: str | None = None) -> DataFrame:
+    """Aggregate ``measures`` grouped by ``dimensions``.
+
+    ``require`` names attributes that must be present: rows where any of them
+    is null are left out before aggregating. ``order`` is
+    ``"measures"`` (best first, ties by group), ``"dimensions"`` (by group)
+    or ``None``. Output columns are the measures, then the dimensions.
+
+    Text labels group by exact value. ``collation`` (a Spark collation such
+    as ``"UNICODE_CI_RTRIM"``) groups text dimensions by that comparison
+    instead, so ``Movie`` and ``movie `` fall together; the label shown is
+    one of the group's spellings.
+    """
+    if not measures:
+        raise ValueError("at least one measure is required")
+    if not dimensions:
+        raise ValueError("at least one dimension is required")
+    ms = [star.model.measure(n) for n in _unique(measures)]
+    ds = [star.model.dimension(n) for n in _unique(dimensions)]
+    rows = _measured(star, ds, ms, require)
     dim_names = [d.name for d in ds]
     group_by = [F.col(d) for d in dim_names]
     if collation:
@@ -247,7 +256,7 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
         group_by = [F.collate(F.col(d), collation).alias(d) if d in text else F.col(d)
                     for d in dim_names]
     result = (rows.groupBy(*group_by)
-              .agg(*[F.sum(p).alias(p) for p in partials])
+              .agg(*[F.sum(p).alias(p) for p in _partial_names(ms)])
               .select(*[_final(m) for m in ms], *dim_names))
     if order == ORDER_BY_MEASURES:
         result = result.orderBy(*measure_order([m.name for m in ms], dim_names))
@@ -258,6 +267,43 @@ def cube(star: Star, measures: Sequence[str], dimensions: Sequence[str],
     return result
 
 
+def cube_with_subtotals(star: Star, measures: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """``measures`` for every subset of ``dimensions``, down to the grand total.
+
+    ``level`` names a row's dimensions, joined by commas; the others are null.
+    Levels that need the same joins share them: their rows are grouped by all
+    dimensions once, and the subtotals come from those groups. A level that
+    needs no bridge therefore counts each fact row once.
+    """
+    ms = [star.model.measure(n) for n in _unique(measures)]
+    ds = [star.model.dimension(n) for n in _unique(dimensions)]
+    partials = [F.sum(p).alias(p) for p in _partial_names(ms)]
+    families: dict[frozenset[str], list[list[Dimension]]] = {}
+    for size in range(len(ds), -1, -1):
+        for level in combinations(ds, size):
+            hops = frozenset(h for d in level for h in star.model.hop_path(d.hop, star.fact_carries))
+            families.setdefault(hops, []).append(list(level))
+    parts = []
+    for levels in families.values():
+        own = [d for d in ds if any(d in level for level in levels)]
+        names = [d.name for d in own]
+        fine = _measured(star, own, ms).groupBy(*names).agg(*partials)
+        if names:
+            label = F.concat_ws(",", *[F.when(F.grouping(n) == 0, F.lit(n)) for n in names])
+            found = fine.groupingSets([[F.col(d.name) for d in level] for level in levels], *names).agg(
+                *partials, label.alias("level"))
+        else:
+            found = fine.withColumn("level", F.lit(""))
+        types = {f.name: f.dataType for f in fine.schema.fields}
+        parts.append((found, names, types))
+    types = {n: t for _, names, own in parts for n, t in own.items() if n in names}
+    columns = [d.name for d in ds]
+    return reduce(DataFrame.unionByName, [
+        found.select("level", *[F.col(n) if n in names else F.lit(None).cast(types[n]).alias(n) for n in columns],
+                     *[_final(m) for m in ms])
+        for found, names, _ in parts])
+
+
 def joined_rows(star: Star, dimensions: Sequence[str], measures: Sequence[str] = (),
                 require: Sequence[str] = ()) -> DataFrame:
     """The rows a cube aggregates: one per fact row and bridge match.

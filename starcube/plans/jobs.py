@@ -13,12 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcube.operators import cube as cubes
 from starcube.operators.cube import (ORDER_BY_MEASURES, cube, dimension_order, joined_rows,
                                      measure_order, totals)
 from starcube.operators.keys import numbered
 from starcube.plans import analyses as an
 from starcube.plans import checks as ck
 from starcube.plans import movies as mv
+from starcube.plans import reports
 from starcube.plans import warehouse as wh
 from starcube.plans.movies import FACT_MEASURES, analytic_star
 from starcube.session import ensure_checkpoint_dir, scratch_path
@@ -176,6 +178,31 @@ def cube_name_by_profession(spark: SparkSession, source_dir: str) -> DataFrame:
     return cube_job(spark, source_dir, ["name", "profession"])
 
 
+# Reports beyond a single cube.
+
+def cube_with_subtotals(spark: SparkSession, source_dir: str,
+                        dimensions=("genreName", "titleType", "startYear")) -> DataFrame:
+    """Both measures for every combination of the dimensions, with all subtotals."""
+    star = star_from(spark, source_dir, sources_for(dimensions))
+    return cubes.cube_with_subtotals(star, FACT_MEASURES, dimensions)
+
+
+def rating_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly ratings go with runtime, release year and birth year, overall and per genre."""
+    return reports.rating_correlations(star_from(spark, source_dir, ANALYSIS_SOURCES))
+
+
+def person_careers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles, active years, ratings, votes and main genre of each credited person."""
+    return reports.person_careers(star_from(spark, source_dir, ANALYSIS_SOURCES))
+
+
+def best_titles_by_genre(spark: SparkSession, source_dir: str, length: int = reports.LIST_LENGTH,
+                         least_votes: int = reports.LEAST_VOTES) -> DataFrame:
+    """The best-rated titles of each genre among those with enough votes."""
+    return reports.best_titles_by_genre(star_from(spark, source_dir, GENRE_SOURCES), length, least_votes)
+
+
 # Star builders over the raw sources: every source row kept.
 
 def _built(spark: SparkSession, source_dir: str, source: str, builder) -> DataFrame:
