@@ -19,6 +19,7 @@ from starcube.operators.cube import (ORDER_BY_MEASURES, cube, dimension_order, j
 from starcube.operators.keys import numbered
 from starcube.plans import analyses as an
 from starcube.plans import checks as ck
+from starcube.plans import clean_load
 from starcube.plans import movies as mv
 from starcube.plans import reports
 from starcube.plans import warehouse as wh
@@ -344,6 +345,13 @@ def load_warehouse(spark: SparkSession, source_dir: str,
                              read_sources(spark, source_dir))
 
 
+def load_clean_warehouse(spark: SparkSession, source_dir: str,
+                         warehouse: wh.Warehouse | None = None) -> DataFrame:
+    """Load every sound row of dirty sources and set the rest aside with reasons."""
+    return clean_load.load_clean_warehouse(spark, warehouse or fresh_warehouse(spark),
+                                           read_sources(spark, source_dir))
+
+
 def rebuild_warehouse(spark: SparkSession, source_dir: str,
                       warehouse: wh.Warehouse | None = None, drop: bool = False) -> DataFrame:
     """Drop the warehouse's tables and load afresh; refused without ``drop=True``."""

@@ -76,8 +76,16 @@ FACT_MEASURES = ("averageRating", "numVotes")
 DIMENSIONS = tuple(d.name for d in MOVIE_MODEL.dimensions)
 
 
-def _movie_columns(movies: DataFrame) -> list:
-    return [
+# Star table -> its columns as expressions over one source row. The fact's
+# surrogate key is added when its rows are numbered; DimDate is generated.
+_COLUMNS = {
+    "Fact_MovieData": lambda: [
+        clean_text("tconst").alias("movieId"),
+        parse_int("startYear").alias("dateKey"),
+        "averageRating",
+        "numVotes",
+    ],
+    "DimMovie": lambda: [
         clean_text("tconst").alias("movieId"),
         clean_text("titleType").alias("titleType"),
         clean_text("primaryTitle").alias("primaryTitle"),
@@ -86,55 +94,67 @@ def _movie_columns(movies: DataFrame) -> list:
         parse_int("startYear").alias("startYear"),
         parse_int("endYear").alias("endYear"),
         parse_int("runtimeMinutes").alias("runtimeMinutes"),
-    ]
+    ],
+    "DimGenre": lambda: ["genreId", clean_text("genreName").alias("genreName")],
+    "DimPerson": lambda: [
+        clean_text("nconst").alias("personId"),
+        clean_text("primaryName").alias("name"),
+        parse_int("birthYear").alias("birthYear"),
+        parse_int("deathYear").alias("deathYear"),
+    ],
+    "DimProfession": lambda: ["professionId", clean_text("profession").alias("profession")],
+    "Bridge_MovieGenres": lambda: [clean_text("tconst").alias("movieId"), "genreId"],
+    "Bridge_MoviePrincipals": lambda: [
+        "principalId",
+        clean_text("tconst").alias("movieId"),
+        "ordering",
+        clean_text("nconst").alias("personId"),
+        clean_text("job").alias("job"),
+        clean_text("characters").alias("characters"),
+        "professionId",
+    ],
+    "Bridge_PrincipalProfessions": lambda: [clean_text("nconst").alias("personId"), "professionId"],
+}
+
+
+def star_columns(table: str) -> list:
+    """The columns of star table ``table`` over the columns of its source."""
+    return _COLUMNS[table]()
 
 
 def build_dim_movie(movies: DataFrame) -> DataFrame:
     """DimMovie: one row per title row, typed attributes, measures left out."""
-    return movies.select(*_movie_columns(movies))
+    return movies.select(*star_columns("DimMovie"))
 
 
 def build_dim_genre(genres: DataFrame) -> DataFrame:
     """DimGenre: the genre list as is, missing markers made null."""
-    return genres.select("genreId", clean_text("genreName").alias("genreName"))
+    return genres.select(*star_columns("DimGenre"))
 
 
 def build_bridge_movie_genres(movie_genres: DataFrame) -> DataFrame:
     """Bridge_MovieGenres: title-genre links with the title key renamed."""
-    return movie_genres.select(clean_text("tconst").alias("movieId"), "genreId")
+    return movie_genres.select(*star_columns("Bridge_MovieGenres"))
 
 
 def build_dim_person(persons: DataFrame) -> DataFrame:
     """DimPerson: people with renamed key and name and integer years."""
-    return persons.select(
-        clean_text("nconst").alias("personId"),
-        clean_text("primaryName").alias("name"),
-        parse_int("birthYear").alias("birthYear"),
-        parse_int("deathYear").alias("deathYear"),
-    )
+    return persons.select(*star_columns("DimPerson"))
 
 
 def build_dim_profession(professions: DataFrame) -> DataFrame:
     """DimProfession: the profession list as is, missing markers made null."""
-    return professions.select("professionId", clean_text("profession").alias("profession"))
+    return professions.select(*star_columns("DimProfession"))
 
 
 def build_bridge_movie_principals(principals: DataFrame) -> DataFrame:
     """Bridge_MoviePrincipals: credits with both natural keys renamed."""
-    return principals.select(
-        "principalId",
-        clean_text("tconst").alias("movieId"),
-        "ordering",
-        clean_text("nconst").alias("personId"),
-        clean_text("job").alias("job"),
-        clean_text("characters").alias("characters"),
-        "professionId",
-    )
+    return principals.select(*star_columns("Bridge_MoviePrincipals"))
 
 
 def build_bridge_principal_professions(name_professions: DataFrame) -> DataFrame:
     """Bridge_PrincipalProfessions: a person's career professions."""
-    return name_professions.select(clean_text("nconst").alias("personId"), "professionId")
+    return name_professions.select(*star_columns("Bridge_PrincipalProfessions"))
 
 
 def year_bounds(movies: DataFrame) -> DataFrame:
@@ -177,12 +197,7 @@ def numbered_titles(movies: DataFrame) -> DataFrame:
 
 def fact_rows(movies: DataFrame) -> DataFrame:
     """The fact's columns without the surrogate key."""
-    return movies.select(
-        clean_text("tconst").alias("movieId"),
-        parse_int("startYear").alias("dateKey"),
-        "averageRating",
-        "numVotes",
-    )
+    return movies.select(*star_columns("Fact_MovieData"))
 
 
 def build_fact_movie_data(movies: DataFrame) -> DataFrame:
@@ -231,7 +246,7 @@ def analytic_star(sources: dict[str, DataFrame]) -> Star:
     copies: dict[str, tuple[str, ...]] = {}
     movies = sources.get("movies")
     if movies is not None:
-        wide = movies.select(*_movie_columns(movies), parse_int("startYear").alias("dateKey"),
+        wide = movies.select(*star_columns("DimMovie"), parse_int("startYear").alias("dateKey"),
                              "averageRating", "numVotes")
         tables["Fact_MovieData"] = wide
         tables["DimMovie"] = wide.select(*STAR_SCHEMAS["DimMovie"].fieldNames())
