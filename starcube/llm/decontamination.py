@@ -106,6 +106,26 @@ def _groups(first: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
         yield low, edges[low:low + 1025]
 
 
+def row_sums(vectors: np.ndarray, rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sums of the ``vectors`` that each run of ``rows`` names; runs lie between ``edges``.
+
+    All runs advance together, one row of each at a time; what long runs hold
+    beyond the first rows is added run by run.
+    """
+    together = 64
+    order = np.argsort(-np.diff(edges), kind="stable")
+    at, shortness = edges[:-1][order], -np.diff(edges)[order]
+    total = np.zeros((len(at), vectors.shape[1]), vectors.dtype)
+    for place in range(min(together, -shortness[0])):
+        going = np.searchsorted(shortness, -place)
+        total[:going] += vectors[rows[at[:going] + place]]
+    for run in range(np.searchsorted(shortness, -together)):
+        total[run] += vectors[rows[at[run] + together:at[run] - shortness[run]]].sum(axis=0)
+    sums = np.empty_like(total)
+    sums[order] = total
+    return sums
+
+
 def latent_space(read: DataFrame, items: Items, idf: np.ndarray, rank: int) -> np.ndarray:
     """Term weights times the leading singular directions of all passages, items included.
 
@@ -124,11 +144,11 @@ def latent_space(read: DataFrame, items: Items, idf: np.ndarray, rank: int) -> n
             found, first, _, _ = passages(terms, ends, telling, 1, 2)
             for _, edges in _groups(first, len(found)):
                 own = found[edges[0]:edges[-1]]
-                sums = np.add.reduceat(weighted[own], edges[:-1] - edges[0])
-                sums = np.repeat(sums, np.diff(edges), axis=0)
+                sums = row_sums(weighted, own, edges - edges[0])
+                passage = np.repeat(np.arange(len(sums)), np.diff(edges))
                 order = np.argsort(own, kind="stable")
                 start = np.flatnonzero(np.diff(own[order], prepend=-1))
-                total[own[order][start]] += np.add.reduceat(sums[order], start)
+                total[own[order][start]] += row_sums(sums, passage[order], np.append(start, len(own)))
         chunks = [(i, total[i:i + _CHUNK]) for i in range(0, size, _CHUNK)]
         chunks = [(i, c.tobytes()) for i, c in chunks if c.any()]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in chunks], pa.int32()),
@@ -198,7 +218,7 @@ def _leaks(docs: DataFrame, ids: list, texts: list[str], item_kind: str, cosine:
             own, first, text, start = passages(terms, ends, telling, WIDTH, 3)
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for low, part in _groups(first, len(own)):
-                place = np.add.reduceat(space[own[part[0]:part[-1]]], part[:-1] - part[0])
+                place = row_sums(space, own, part)
                 near = place @ wanted.T / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)
                 for passage, item in zip(*np.nonzero(near >= cosine)):
                     doc, terms_of = int(text[low + passage]), items.terms[item]

@@ -195,3 +195,11 @@ def test_personal_data_positions(spark):
     assert [(k, text[int(a):int(b)]) for k, a, b in found] == [
         ("email", "a@b.c"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (222) 333-4444")]
     assert rows[2].spans == rows[3].spans == "" and rows[2].n_email == 0
+
+
+def test_row_sums_equal_a_plain_sum_of_each_run():
+    vectors = np.random.default_rng(5).standard_normal((30, 4))
+    rows = np.random.default_rng(6).integers(0, 30, 300)
+    edges = np.array([0, 1, 200, 203, 300])
+    expected = [vectors[rows[a:b]].sum(axis=0) for a, b in zip(edges, edges[1:])]
+    assert np.allclose(decontamination.row_sums(vectors, rows, edges), expected)
