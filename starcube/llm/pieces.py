@@ -23,11 +23,12 @@ class PieceTable:
 
     ``encode`` takes a list of texts and returns their ids end to end and the
     number of ids of each. The table empties itself between batches once it
-    holds more than ``limit`` pieces, which bounds its memory.
+    holds more than ``limit`` pieces, which bounds its memory; results do not
+    depend on the limit.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 1_000_000):
+                 limit: int = 250_000):
         self._encode = encode
         self._limit = limit
         self._clear()

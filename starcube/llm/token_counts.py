@@ -142,7 +142,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(tokenizer)
-        for batch in batches:
+        # Small slices keep the table of pieces near its limit.
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             tokens = counter.count(texts)
             yield pa.RecordBatch.from_arrays(

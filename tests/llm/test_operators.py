@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from starcube.llm import (components, decontamination, licenses, main_text, mixing, nearest, personal_data, simhash,
                           token_counts, token_files, toxicity)
+from starcube.llm.pieces import PieceTable
 from starcube.session import scratch_path
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -203,3 +204,14 @@ def test_row_sums_equal_a_plain_sum_of_each_run():
     edges = np.array([0, 1, 200, 203, 300])
     expected = [vectors[rows[a:b]].sum(axis=0) for a, b in zip(edges, edges[1:])]
     assert np.allclose(decontamination.row_sums(vectors, rows, edges), expected)
+
+
+def test_a_full_piece_table_changes_no_ids():
+    def encode(pieces):
+        coded = [np.frombuffer(p.encode(), np.uint8).astype(np.uint32) for p in pieces]
+        return np.concatenate(coded), np.array([len(c) for c in coded])
+
+    table = PieceTable(encode, limit=2)
+    for text in ("one two three", "two  three\n four", "", "one two three"):
+        rows, = table.rows([text])
+        assert bytes(table.ids(rows).astype(np.uint8)).decode() == text
