@@ -8,6 +8,7 @@ chosen tasks over it and saves each result and its chart points as CSV.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -175,16 +176,17 @@ def run_analyses(spark: SparkSession, star: Star, output_dir: str,
 
     Each result goes to ``<output_dir>/analysis_<n>`` as one header CSV in
     the result's row order, and its chart points to
-    ``<output_dir>/analysis_<n>_chart``; rerunning replaces them. The tables
-    the tasks read are deduplicated once, reduced to the columns the model
-    uses, and persisted (memory, then disk) while the tasks run; a lost
-    block is recomputed from its lineage. Returns one row per task run: ``task_index`` and
-    ``row_count``, the rows written.
+    ``<output_dir>/analysis_<n>_chart``; rerunning replaces them. Tables
+    are reduced to the columns the model uses. Those that several tasks read
+    are deduplicated once and persisted (memory, then disk) while the tasks
+    run; a lost block is recomputed from its lineage. Returns one row per
+    task run: ``task_index`` and ``row_count``, the rows written.
     """
     chosen = select_tasks(tasks)
-    shared = Star(star.model, {n: star.rows(n, star.model.columns_of(n, star.fact_carries))
-                               .persist(StorageLevel.MEMORY_AND_DISK)
-                               for n in tables_read(star, chosen)}, star.fact_carries)
+    uses = Counter(n for a in chosen for n in tables_read(star, [a]))
+    tables = {n: star.rows(n, star.model.columns_of(n, star.fact_carries)) for n in uses}
+    held = [tables[n].persist(StorageLevel.MEMORY_AND_DISK) for n, tasks in uses.items() if tasks > 1]
+    shared = Star(star.model, tables, star.fact_carries)
     rows = []
     try:
         for a in chosen:
@@ -195,6 +197,6 @@ def run_analyses(spark: SparkSession, star: Star, output_dir: str,
             write_csv(chart_points(written, a.chart), f"{path}_chart", single_file=True)
             rows.append((a.index, written.count()))
     finally:
-        for df in shared.tables.values():
+        for df in held:
             df.unpersist()
     return spark.createDataFrame(rows, "task_index INT, row_count BIGINT")

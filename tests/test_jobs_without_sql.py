@@ -70,3 +70,12 @@ def test_cube_measures_single_measure(spark, source_dir):
     assert total == movies.agg(F.sum("numVotes")).first()[0]
     with pytest.raises(ValueError):
         jobs.cube_measures(spark, source_dir, dimension="colour")
+
+
+@pytest.mark.parametrize("job", ["build_star", "csv_sink_star", "run_analyses"])
+def test_a_rerun_replaces_the_earlier_output(spark, data_dir, tmp_path, job):
+    def run():
+        rows = getattr(jobs, job)(spark, f"{data_dir}/sf0.001", str(tmp_path)).collect()
+        return sorted(map(str, rows)), len(list(tmp_path.rglob("part-*")))
+
+    assert run() == run()
