@@ -3,10 +3,12 @@
 Documents are read as passages over the benchmark's vocabulary. A randomised
 singular value decomposition of the passages' TF-IDF matrix, computed where
 the passages lie, gives a latent space; passages whose direction in it is
-close to an item's are candidates. A candidate is a leak when the longest
-common subsequence covers most of the item's telling words and the item's
-ending, which stands for its answer, is there too. Word order and the answer
-may survive a paraphrase; chance similarity has neither.
+close to an item's are candidates. An item longer than a passage is looked
+for part by part, and the text around a candidate is compared with the whole
+item. It is a leak when the longest common subsequence covers most of the
+item's telling words and the item's ending, which stands for its answer, is
+there too. Word order and the answer may survive a paraphrase; chance
+similarity has neither.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from starcube.llm.common import saved, table
 _WORD = re.compile(r"\w+")
 BLOCK = 16          # words by which passages advance
 WIDTH = 3           # blocks in a passage
+PART = 64           # words of an item that are looked for together
 _CHUNK = 256        # vocabulary rows summed together
 
 
@@ -46,10 +49,19 @@ class Items:
         self.telling = np.zeros(len(self.vocabulary) + 1, bool)
         self.telling[[i for w, i in self.vocabulary.items() if seen[w] <= common]] = True
         self.terms = [np.array([self.vocabulary[w] for w in item], np.int32) for item in own]
-        # An item of common words only is compared by all its words.
+        # An item of common words only, or nearly so for its length, is compared by all its words.
         for item in self.terms:
-            if self.telling[item].sum() < 5:
+            if self.telling[item].sum() < max(5, len(item) // 12):
                 self.telling[item] = True
+        # Equal parts of every item: the item, its first word in it, and how many words the item has besides.
+        self.parts, self.part_of = [], []
+        for number, item in enumerate(self.terms):
+            edges = np.linspace(0, len(item), -(-len(item) // PART) + 1).astype(int).tolist()
+            for start, stop in zip(edges, edges[1:]):
+                part = item[start:stop]
+                if self.telling[part].any():
+                    self.parts.append(part[self.telling[part]])
+                    self.part_of.append((number, start, len(item) - (stop - start)))
         self.terms = [item[self.telling[item]] for item in self.terms]
 
 
@@ -132,7 +144,7 @@ def latent_space(read: DataFrame, items: Items, idf: np.ndarray, rank: int) -> n
     One pass multiplies the passages' Gram matrix with random columns, and
     what comes out determines the decomposition. Only matrices of the size of
     the benchmark's vocabulary are moved. Items get half of the total weight,
-    so each keeps a direction of its own.
+    so each part of one keeps a direction of its own.
     """
     size, columns = len(idf), min(rank + 8, len(idf))
     draw = np.random.default_rng(11).standard_normal((size, columns)).astype(np.float32)
@@ -164,8 +176,8 @@ def latent_space(read: DataFrame, items: Items, idf: np.ndarray, rank: int) -> n
         part = np.frombuffer(row["part"]).reshape(-1, columns)
         product[row["chunk"]:row["chunk"] + len(part)] = part
     own = np.zeros((size, columns))
-    for item in items.terms:
-        np.add.at(own, item, weighted[item].sum(axis=0))
+    for part in items.parts:
+        np.add.at(own, part, weighted[part].sum(axis=0))
     scale = np.linalg.norm(own) / max(np.linalg.norm(product), 1e-9)
     product = idf[:, None] * (own + min(scale, 1.0) * product)
     shift = 1e-6 * np.linalg.norm(product)
@@ -208,31 +220,39 @@ def _leaks(docs: DataFrame, ids: list, texts: list[str], item_kind: str, cosine:
     idf = np.log(1 + counts[0] / counts)
     idf[~items.telling] = 0
     rows = rows.where("terms is not null").select("doc_id", "terms")
-    space = latent_space(rows, items, idf, rank)
-    wanted = np.stack([space[item].sum(axis=0) for item in items.terms])
+    space = latent_space(rows, items, idf, max(rank, len(items.parts)))
+    wanted = np.stack([space[part].sum(axis=0) for part in items.parts])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
     telling = items.telling
 
+    def share_around(item: np.ndarray, doc: np.ndarray, at: int, rest: int) -> float:
+        """The share of the item found in order near ``at``, zero without its answer."""
+        # The item may reach over either edge of the passage, and words may have been put into it.
+        reach = 4 * BLOCK + rest // 2
+        around = doc[max(0, at - reach):max(0, at + WIDTH * BLOCK + rest + reach)]
+        around = around[telling[around]]
+        answer = item[-max(1, len(item) // 4):]
+        return common_subsequence(item, around) / len(item) if np.isin(answer, around).mean() >= 0.5 else 0.0
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs_of, terms, ends in _batches(batches):
             own, first, text, start = passages(terms, ends, telling, WIDTH, 3)
             found: dict[tuple[int, int], tuple[float, float]] = {}
+            shares: dict[tuple[int, int, int], float] = {}
             for low, part in _groups(first, len(own)):
                 place = row_sums(space, own, part)
                 near = place @ wanted.T / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)
-                for passage, item in zip(*np.nonzero(near >= cosine)):
-                    doc, terms_of = int(text[low + passage]), items.terms[item]
+                for passage, part_no in zip(*np.nonzero(near >= cosine)):
+                    doc, (item, before, rest) = int(text[low + passage]), items.part_of[part_no]
                     begin = ends[doc - 1] if doc else 0
-                    # The item may reach over either edge of the passage.
-                    reach = 4 * BLOCK
-                    at = begin + start[low + passage]
-                    around = terms[max(begin, at - reach):min(ends[doc], at + WIDTH * BLOCK + reach)]
-                    around = around[telling[around]]
-                    share = common_subsequence(terms_of, around) / len(terms_of)
-                    answer = terms_of[-max(1, len(terms_of) // 4):]
-                    if share >= overlap and np.isin(answer, around).mean() >= 0.5:
-                        best = found.get((doc, int(item)), (0.0, 0.0))
-                        found[doc, int(item)] = max(best, (share, float(near[passage, item])))
+                    # Where the item would start if the passage starts with the part.
+                    at = int(begin + start[low + passage]) - before
+                    place_of = doc, item, at // BLOCK
+                    if place_of not in shares:
+                        shares[place_of] = share_around(items.terms[item], terms[begin:ends[doc]], at - begin, rest)
+                    if shares[place_of] >= overlap:
+                        best = found.get((doc, item), (0.0, 0.0))
+                        found[doc, item] = max(best, (shares[place_of], float(near[passage, part_no])))
             yield pa.RecordBatch.from_arrays(
                 [docs_of.take(pa.array([d for d, _ in found], pa.int64())), pa.array([i for _, i in found], pa.int32()),
                  pa.array([s for s, _ in found.values()], pa.float64()),
@@ -250,9 +270,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4,
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``overlap`` and ``cosine``.
 
     ``overlap`` is the share of the item's telling words found in order, and
-    the best of an item's places in a document counts. Items are searched
-    ``rank`` at a time, as many as the latent space has directions, so a
-    benchmark of any size is covered with bounded memory. Items without words
+    the best of an item's places in a document counts. Items may have any
+    length; those of over 64 words are looked for in parts. About ``rank``
+    parts are searched at a time, as many as the latent space has directions,
+    so a benchmark of any size is covered with bounded memory. Items without words
     and null or blank documents match nothing. Rows that repeat a document id
     are reported once.
     """
@@ -261,9 +282,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4,
     items = benchmark.where(F.col(item_text_col).rlike(r"[\p{L}\p{N}]")).select(
         F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     kind = items.schema["item_id"].dataType.simpleString()
-    batches = max(1, -(-items.count() // rank))
-    items = saved(items.withColumn("batch", F.ntile(batches).over(Window.orderBy("item_id", "text"))), "items") if batches > 1 else (
-        items.withColumn("batch", F.lit(1)))
+    parts = F.ceil(F.regexp_count("text", F.lit(r"[\p{L}\p{N}_]+")) / PART)
+    batches = max(1, -(-(items.agg(F.sum(parts)).first()[0] or 0) // rank))
+    if batches > 1:
+        before = F.sum(parts).over(Window.orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, 0)) - parts
+        items = saved(items.withColumn("batch", F.floor(before / rank) + 1), "items")
+    else:
+        items = items.withColumn("batch", F.lit(1))
     found = spark.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {kind}, "
                                       "overlap double, cosine double")
     for batch in range(1, batches + 1):

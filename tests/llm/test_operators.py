@@ -158,6 +158,26 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).collect() == []
 
 
+def test_a_long_benchmark_item_is_found(spark):
+    rng = np.random.default_rng(9)
+    words = [f"term{i}" for i in range(4000)]
+    items = [" ".join(rng.choice(words, n)) for n in (600, 30, 2500)]
+    texts = [" ".join(rng.choice(words, 900)) for _ in range(60)]
+    for i, item in enumerate(items):
+        texts[i] = f"{texts[i][:700]} {item} {texts[i][700:]}"
+    texts[3] += " " + " ".join(items[0].split()[:300])  # half an item is none
+    longer = items[0].split()
+    for place in range(590, 0, -4):
+        longer.insert(place, "added")
+    texts[4] += " " + " ".join(longer)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for rank in (256, 16):
+        found = decontamination.benchmark_leaks(docs, bench, rank=rank).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (4, 0)}
+        assert min(r.overlap for r in found) == 1
+
+
 def test_licenses_match_despite_spelling(spark):
     mit = next(text for name, _, text in licenses.KNOWN if name == "MIT")
     docs = spark.createDataFrame([
