@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from starcube.llm.common import saved, table
+from starcube.operators.keys import numbered
 
 _WORD = re.compile(r"\w+")
 BLOCK = 16          # words by which passages advance
@@ -299,10 +300,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4,
     return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.max("cosine").alias("cosine"))
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without an id stay."""
-    leaks = benchmark_leaks(docs, benchmark, id_col=id_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaks, id_col, "left_anti").select(docs.columns)
+def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, whatever their ids."""
+    rows = numbered(docs, "__row")
+    leaks = benchmark_leaks(rows, benchmark, id_col="__row").select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(leaks, "__row", "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

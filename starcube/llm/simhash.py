@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starcube.llm.common import saved, table
 from starcube.llm.components import connected_components
+from starcube.operators.keys import numbered
 
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, np.uint64)
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -182,13 +183,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
 
 def deduplicated(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id.
+    """``docs`` with one row of each group of near copies, the one with the smallest id.
 
-    Rows that repeat an id count as one document, as do those without an id.
+    Only texts decide what is a copy: different texts stay, also where they
+    share an id or have none. A row with an id stays rather than one without.
     """
-    groups = near_duplicates(docs, shingle, distance, id_col, text_col)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first"))
-    return docs.join(first, docs[id_col].eqNullSafe(first["__first"]), "left_semi").dropDuplicates([id_col])
+    rows = numbered(docs, "__row")
+    groups = near_duplicates(rows, shingle, distance, "__row", text_col).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("__row"))
+    first = (groups.join(rows.select("__row", id_col), "__row")
+             .groupBy("component_id").agg(F.min_by("__row", order).alias("__row")))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -178,6 +178,22 @@ def test_a_long_benchmark_item_is_found(spark):
         assert min(r.overlap for r in found) == 1
 
 
+def test_rows_with_shared_or_missing_ids_are_judged_by_their_text(spark):
+    rng = np.random.default_rng(12)
+    a, b, c, d, item = (" ".join(rng.choice([f"term{i}" for i in range(4000)], 60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, a), (5, c), (5, d), (3, c), (None, d), (None, f"{b} {item}"), (5, f"{a} {item}")]
+    path = scratch_path(spark, "shared-ids-test")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for docs in (spark.read.parquet(path), spark.createDataFrame(rows, "doc_id long, text string")):
+        kept = simhash.deduplicated(docs)
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.collect()} == {(None, a), (None, b), (3, c), (5, d), *rows[-2:]}
+        assert kept.count() == 6
+        clean = decontamination.decontaminated(docs, bench)
+        assert sorted(map(str, clean.collect())) == sorted(map(str, docs.where(~F.col("text").contains(item)).collect()))
+
+
 def test_licenses_match_despite_spelling(spark):
     mit = next(text for name, _, text in licenses.KNOWN if name == "MIT")
     docs = spark.createDataFrame([
