@@ -45,7 +45,6 @@ class ProjectedIndex:
     """A kd-tree over the projections of one block of vectors of equal dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, confidence: float, seed: int = 0):
-        self._k = k
         self._limit = chi_square_quantile(confidence, DIRECTIONS)
         # Equal vectors are one point of the tree. Of their ids only the k + 1
         # smallest can be among a query's k nearest, its own id left out.
@@ -53,6 +52,11 @@ class ProjectedIndex:
         ids, vectors = ids[order], vectors[order]
         new = np.ones(len(ids), bool)
         new[1:] = (vectors[1:] != vectors[:-1]).any(axis=1)
+        once = new.copy()
+        once[1:] |= ids[1:] != ids[:-1]
+        ids, vectors, new = ids[once], vectors[once], new[once]
+        # Where an id has several vectors, so many more rows hold the k nearest ids.
+        self._k = k * int(np.unique(ids, return_counts=True)[1].max())
         point, starts = np.cumsum(new) - 1, np.flatnonzero(new)
         few = np.arange(len(ids)) - starts[point] <= k
         self._point, self._ids, points = point[few], ids[few], vectors[starts]
@@ -84,7 +88,7 @@ class ProjectedIndex:
         return self._split(projected, rows[:half]) + self._split(projected, rows[half:])
 
     def search(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ``k`` nearest found of every query: query id, vector id and score."""
+        """What holds the ``k`` nearest ids found of every query: query id, vector id and score."""
         keep = min(self._k + 1, len(self._raw))
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
         unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -154,6 +158,10 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     queries stream through it. ``confidence`` is the chance that the stopping
     test does not end a walk before a true neighbour.
 
+    Each neighbour is named once. Rows that repeat an id and its vector count
+    as one, and where an id has several vectors, as a query or as a
+    neighbour, its best score counts.
+
     Null ids and vectors that are null, empty, zero or have null or
     non-finite components take no part, and vectors of different dimension
     do not match. Ids are whole numbers.
@@ -193,6 +201,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
 
     found = (data.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "asks")
              .mapInArrow(search, "query_id long, vec_id long, score double"))
+    # Dealt by query, the rows serve both the scores and the ranks.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -84,6 +84,22 @@ def test_neighbours_against_brute_force(spark):
     assert set(got) == set(range(0, 3000, 20))
 
 
+def test_repeated_ids_take_one_rank_each(spark):
+    x = np.random.default_rng(13).standard_normal((400, 12))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    # Id 1 also has the vectors of 300 to 399; those ids are not given.
+    rows = rows[:300] * 3 + [(1, v) for _, v in rows[300:]]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(df.where("vec_id < 5"), df, k=10).orderBy("query_id", "rank").collect()
+    ids = np.r_[np.arange(300), np.ones(100, int)]
+    for q in range(5):
+        scores = (x @ x[ids == q].T).max(axis=1)
+        best = sorted(((-scores[ids == i].max(), i) for i in range(300) if i != q))[:10]
+        own = [r for r in found if r.query_id == q]
+        assert [r["rank"] for r in own] == list(range(1, 11))
+        assert [r.vec_id for r in own] == [i for _, i in best]
+
+
 def test_near_duplicates_against_brute_force(spark, odd):
     rng = np.random.default_rng(8)
     words = [f"w{i}" for i in range(900)]
