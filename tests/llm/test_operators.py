@@ -229,6 +229,16 @@ def test_main_text_keeps_the_article(spark):
         1: "T & U\n\na b c\n\nd", 2: "", 3: "own first line", 4: "own other line"}
 
 
+def test_a_repeated_page_keeps_its_text(spark):
+    page = "<div>the same seven words on every page</div><div>a story of more than six words, told {}</div>"
+    rows = [(1, "http://h/1", page.format("once")), (1, "http://h/1", page.format("once")),
+            (2, "http://h/2", page.format("once")), (3, "http://k/3", page.format("alone"))]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    whole = "the same seven words on every page\n\na story of more than six words, told "
+    assert sorted((r.page_id, r.text) for r in main_text.main_text(pages).collect()) == [
+        (1, whole + "once"), (1, whole + "once"), (2, whole + "once"), (3, whole + "alone")]
+
+
 def test_repeated_substrings_against_brute_force():
     rng = np.random.default_rng(6)
     tokens, pages = rng.integers(0, 3, 300).astype(np.uint64), np.repeat(np.arange(10), 30)
