@@ -3,11 +3,18 @@
 Licence texts vary in case, punctuation, spelling and copyright lines. With
 those normalised away, equal texts have equal digests, so finding a known
 licence is a hash join. A document is looked up as a whole and by each of
-its lines, since notices stand on lines of their own.
+its lines, since short notices stand on lines of their own. Long texts are
+sought anywhere in a document's canonical text, however their lines break.
+
+Whole texts of the Creative Commons licences other than CC0, of BSD-2-Clause
+and of older versions are not included, and BSD-3-Clause only as the
+University of California words it; callers can pass others.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +70,14 @@ KNOWN = [
     ("CC0-1.0", True, "This work is dedicated to the public domain."),
     ("Proprietary", False, "All rights reserved."),
 ]
+_TEXTS = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1",
+          "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD-3-Clause": "BSD"}
+KNOWN += [(name, True, (Path(__file__).parent / "license_texts" / f"{file}.txt").read_text("utf-8"))
+          for name, file in _TEXTS.items()]
+# Many copies stop before the advice on how to apply the terms.
+_END = "END OF TERMS AND CONDITIONS"
+KNOWN += [(name, commercial, text.partition(_END)[0] + _END) for name, commercial, text in KNOWN if _END in text]
+LONG = 20  # words from which a text is sought anywhere, not only on a line of its own
 
 
 def canonical(text: Column) -> Column:
@@ -70,19 +85,15 @@ def canonical(text: Column) -> Column:
     text = F.lower(text)
     for variant, plain in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(plain))
-    # A copyright line names years and holders, which differ between copies.
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*(?:\(c\)|copyright) [^\n]*+$", "")
+    # A copyright line names years and holders, which differ between copies; terms that begin with the word stay.
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*(?:\(c\)|copyright) (?!(?:holders?|notices?|laws?|licenses?|"
+                            r"and|or|in|to|is|interest|statement|treaty|disclaimer)\b)"
+                            r"(?:(?!all rights reserved)[^\n])*+", "")
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " "))
 
 
-def digest(canonical_text: Column) -> Column:
-    """SHA-256 of a canonical text on one line."""
-    return F.sha2(F.trim(F.regexp_replace(canonical_text, r"\s++", " ")), 256)
-
-
-def known_digests(spark: SparkSession, known: list[tuple[str, bool, str]]) -> DataFrame:
-    rows = spark.createDataFrame(known, "license string, commercial boolean, text string")
-    return rows.select("license", "commercial", digest(canonical(F.col("text"))).alias("digest")).distinct()
+def on_one_line(canonical_text: Column) -> Column:
+    return F.trim(F.regexp_replace(canonical_text, r"\s++", " "))
 
 
 def license_scan(docs: DataFrame, known: list[tuple[str, bool, str]] = KNOWN, id_col: str = "doc_id",
@@ -95,15 +106,35 @@ def license_scan(docs: DataFrame, known: list[tuple[str, bool, str]] = KNOWN, id
     occurs). Null and blank texts state none. Rows that repeat an id are
     counted together, null ids as one document.
     """
-    clean = docs.select(F.col(id_col).alias("doc_id"), canonical(F.col(text_col)).alias("text"))
+    spark = docs.sparkSession
+    # The known licences are a short list held by the caller.
+    texts = spark.createDataFrame(known, "license string, commercial boolean, text string").select(
+        "license", "commercial", on_one_line(canonical(F.col("text"))).alias("text")).distinct().collect()
+    long = [r for r in texts if len(r["text"].split()) >= LONG]
+    # A text with a title holds the one without, which finds both.
+    long = [r for r in long if not any(o != r and o["license"] == r["license"] and o["text"] in r["text"] for o in long)]
+    digests = spark.createDataFrame(texts, "license string, commercial boolean, text string").select(
+        "license", "commercial", F.sha2("text", 256).alias("digest"), (F.size(F.split("text", " ")) >= LONG).alias("long"))
+
+    clean = docs.select(F.col(id_col).alias("doc_id"), canonical(F.col(text_col)).alias("text")).select(
+        "doc_id", "text", on_one_line(F.col("text")).alias("flat"))
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text")))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("flat").alias("text")))
     parts = clean.select("doc_id", F.explode(F.concat(whole, lines)).alias("part")).select(
-        "doc_id", "part.whole", digest(F.col("part.text")).alias("digest"))
-    # The known licences are a short list held by the caller, so the broadcast is bounded.
-    found = parts.join(F.broadcast(known_digests(docs.sparkSession, known)), "digest")
+        "doc_id", "part.whole", F.sha2(F.trim("part.text"), 256).alias("digest"))
+    found = parts.join(F.broadcast(digests), "digest").where(F.col("whole") | ~F.col("long")).select(
+        "doc_id", "license", "commercial", "whole", F.when(F.col("whole"), 0).otherwise(1).alias("notices"))
+    if long:
+        def times(text: str) -> Column:
+            return F.when(F.contains("flat", F.lit(text)), F.floor(
+                (F.length("flat") - F.length(F.replace("flat", F.lit(text), F.lit("")))) / len(text))).otherwise(0)
+
+        inside = F.array(*[F.struct(F.lit(r["license"]).alias("license"), F.lit(r["commercial"]).alias("commercial"),
+                                    times(r["text"]).cast("int").alias("notices")) for r in long])
+        found = found.union(clean.select("doc_id", F.explode(F.filter(inside, lambda x: x["notices"] > 0)).alias("x"))
+                            .select("doc_id", "x.license", "x.commercial", F.lit(False), "x.notices"))
     return found.groupBy("doc_id", "license", "commercial").agg(
-        F.max("whole").alias("whole"), F.greatest(F.count_if(~F.col("whole")), F.lit(1)).alias("notices"))
+        F.max("whole").alias("whole"), F.greatest(F.sum("notices"), F.lit(1)).alias("notices"))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -219,6 +219,18 @@ def test_licenses_match_despite_spelling(spark):
         (1, "MIT", True), (2, "MIT", False)}
 
 
+def test_license_texts_inside_documents(spark):
+    text = {name: text for name, _, text in reversed(licenses.KNOWN)}
+    full = {name: text for name, _, text in licenses.KNOWN}
+    wrapped = text["MIT"].replace("\n", " ").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")
+    docs = spark.createDataFrame([
+        (1, "code\n# " + wrapped.replace("\n", "\n# ") + "\nmore code"), (2, "Copyright 2020 X. All rights reserved."),
+        (3, "before\n" + full["GPL-3.0"] + "\nafter"), (4, full["BSD-3-Clause"])], "doc_id int, text string")
+    found = {(r.doc_id, r.license): (r.whole, r.notices) for r in licenses.license_scan(docs).collect()}
+    assert found[1, "MIT"] == (False, 1) and found[2, "Proprietary"] == (True, 1)
+    assert found[3, "GPL-3.0"] == (False, 1) and found[4, "BSD-3-Clause"][0]
+
+
 def test_main_text_keeps_the_article(spark):
     page = ("<nav>menu</nav><article><h1>T &amp; U</h1><p>a  <b>b</b>\nc<p>d<div class='comments'>x</div></article>"
             "<footer>f</footer>")
