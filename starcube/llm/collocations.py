@@ -1,6 +1,6 @@
 """Phrase collocations: word pairs counted in tiles, frequent pairs paired again.
 
-Texts become runs of word numbers, in blocks of a few million words. The
+Texts become runs of word numbers, in blocks of a million words. The
 words of a block are numbered by their frequency in the whole corpus, so
 most neighbouring pairs fall among the lowest numbers. The table of all
 pairs is cut into square tiles: full tiles are counted by direct address in
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from starcube.llm.common import saved, table
 
 # Words a block holds before it is closed, after the document that fills it.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 # Frequent phrases up to this many are broadcast to find them in the blocks; more are joined by shuffle.
 BROADCAST_ROWS = 500_000
 
 # Edge of a tile, the tiles a side that may be dense, and the pairs that make one dense.
-_EDGE, _TILES, _DENSE = 512, 64, 1 << 16
+_EDGE, _TILES, _DENSE = 256, 128, 1 << 13
 
 # UTF-8 never holds the byte 255, so it can stand for a break between pieces.
 _BREAK = b"\xff"
@@ -58,17 +58,18 @@ def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
+        rows = ((lang, text) for batch in batches
+                for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for number in count():
             following = count(1)
             words: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(following.__next__))
             runs, size = [np.zeros(1, np.int32)], 0
-            for batch in batches:
-                for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    known = words[lang]
-                    known[_BREAK] = 0
-                    found = split_words(text)
-                    runs += [np.fromiter(map(known.__getitem__, found), np.int32, len(found)), runs[0]]
-                    size += len(found)
+            for lang, text in rows:
+                known = words[lang]
+                known[_BREAK] = 0
+                found = split_words(text)
+                runs += [np.fromiter(map(known.__getitem__, found), np.int32, len(found)), runs[0]]
+                size += len(found)
                 if size >= block_words:
                     break
             if not size:
