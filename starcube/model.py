@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 MEAN = "mean"            # floating mean of the non-null values
 SUM = "sum"              # sum of the non-null values, as bigint for integers
 TRUNCATED_MEAN = "truncated_mean"   # integer sum divided by count, toward zero
+COUNT = "count"          # number of rows with a value
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starcube.model import MEAN, SUM, TRUNCATED_MEAN, Dimension, Hop, Measure, Star
+from starcube.model import COUNT, MEAN, SUM, TRUNCATED_MEAN, Dimension, Hop, Measure, Star
 
 ORDER_BY_MEASURES = "measures"
 ORDER_BY_DIMENSIONS = "dimensions"
@@ -63,6 +63,8 @@ def _partials(m: Measure, value: Column, weight: Column | None) -> list[Column]:
         # keeps 20 fractional digits before the one rounding to double.
         total = value.cast(f"decimal(18,{m.exact_scale})" if m.exact_scale is not None
                            else "double")
+    elif m.kind == COUNT:
+        total = present.cast("long")
     else:
         total = value.cast("long") if m.kind == TRUNCATED_MEAN else value
     count = present.cast("long")
@@ -77,7 +79,7 @@ def _partials(m: Measure, value: Column, weight: Column | None) -> list[Column]:
 
 def _final(m: Measure) -> Column:
     total = F.col(_sum_name(m))
-    if m.kind == SUM:
+    if m.kind in (SUM, COUNT):
         return total.alias(m.name)
     count = F.col(_count_name(m))
     if m.kind == MEAN:
@@ -95,7 +97,7 @@ def _partial_names(measures: Sequence[Measure]) -> list[str]:
     names = []
     for m in measures:
         names.append(_sum_name(m))
-        if m.kind != SUM:
+        if m.kind in (MEAN, TRUNCATED_MEAN):
             names.append(_count_name(m))
     return names
 

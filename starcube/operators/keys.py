@@ -37,10 +37,14 @@ def _by_file(df: DataFrame) -> DataFrame | None:
                            F.col("_metadata.row_index").alias(_POSITION))
     except AnalysisException:
         return None
+    # Each row cancels its own index and adds the next, so 0 and the row count are what is left if
+    # every index occurs; as many rows as indexes then means once each.
+    rows, last = F.count(F.lit(1)), F.max(_POSITION)
+    left = F.bit_xor(F.xxhash64(F.col(_POSITION)).bitwiseXOR(F.xxhash64(F.col(_POSITION) + 1)))
     files = tagged.groupBy(_PART).agg(
-        (F.count(F.lit(1)) == F.count(_POSITION)).alias("known"),
-        (F.count(F.lit(1)) == F.max(_POSITION) + 1).alias("whole"))
-    whole = files.agg(F.bool_and(F.col("known") & F.col("whole"))).first()[0]
+        (rows == F.count(_POSITION)).alias("known"), (rows == last + 1).alias("whole"),
+        (left == F.xxhash64(F.lit(0).cast("long")).bitwiseXOR(F.xxhash64(last + 1))).alias("once"))
+    whole = files.agg(F.bool_and(F.col("known") & F.col("whole") & F.col("once"))).first()[0]
     return tagged if whole else None
 
 

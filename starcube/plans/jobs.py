@@ -17,11 +17,12 @@ from starcube.operators import cube as cubes
 from starcube.operators.cube import (ORDER_BY_MEASURES, cube, dimension_order, joined_rows,
                                      measure_order, totals)
 from starcube.operators.keys import numbered
+from starcube.operators.slices import Between, sliced
 from starcube.plans import analyses as an
 from starcube.plans import checks as ck
 from starcube.plans import clean_load
 from starcube.plans import movies as mv
-from starcube.plans import reports
+from starcube.plans import people, reports, trends
 from starcube.plans import warehouse as wh
 from starcube.plans.movies import FACT_MEASURES, analytic_star
 from starcube.session import ensure_checkpoint_dir, scratch_path
@@ -31,6 +32,7 @@ from starcube.sources.csv import (read_csv, read_csv_in_order, read_csv_text, wr
 from starcube.sources.schemas import SOURCE_NAMES
 from starcube.sources.sql import run_sql
 from starcube.sources.tables import read_sources, write_tables
+from starcube.streaming import rating_cube as rating_stream
 
 MOVIE_SOURCES = ("movies",)
 GENRE_SOURCES = ("movies", "movie_genres", "genres")
@@ -204,6 +206,68 @@ def best_titles_by_genre(spark: SparkSession, source_dir: str, length: int = rep
     return reports.best_titles_by_genre(star_from(spark, source_dir, GENRE_SOURCES), length, least_votes)
 
 
+# The default slice: films that are drama or comedy with somebody born in the 1960s.
+SLICE = {"titleType": ["movie"], "genreName": ["Drama", "Comedy"], "birthYear": Between(1960, 1969)}
+
+
+def cube_slice(spark: SparkSession, source_dir: str, dimension: str = "startYear", filters=None) -> DataFrame:
+    """Titles, ratings and votes by ``dimension`` over the titles that match all ``filters``."""
+    filters = SLICE if filters is None else filters
+    star = sliced(star_from(spark, source_dir, sources_for([dimension, *filters])), filters)
+    return cube(star, ["titles", *FACT_MEASURES], [dimension], order="dimensions").select(
+        dimension, "titles", *FACT_MEASURES)
+
+
+def frequent_collaborators(spark: SparkSession, source_dir: str, length: int = people.PARTNERS) -> DataFrame:
+    """The people each person shares the most titles with."""
+    return people.frequent_collaborators(star_from(spark, source_dir, PERSON_SOURCES), length)
+
+
+def people_by_genre_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits and different people per genre and year, with all subtotals."""
+    return people.people_by_genre_and_year(star_from(spark, source_dir, ANALYSIS_SOURCES))
+
+
+def previous_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every title in a career, the one before it."""
+    return people.previous_titles(star_from(spark, source_dir, PERSON_SOURCES))
+
+
+def people_alive_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People born, alive and died in each year."""
+    return people.people_alive_by_year(star_from(spark, source_dir, ("persons",)))
+
+
+def roles_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each person played each role."""
+    return people.roles_by_person(star_from(spark, source_dir, ("principals",)))
+
+
+def moving_rating_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-year moving mean rating per genre."""
+    return trends.moving_rating_by_genre(star_from(spark, source_dir, GENRE_SOURCES))
+
+
+def vote_quantiles_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical and high vote counts per genre."""
+    return trends.vote_quantiles_by_genre(star_from(spark, source_dir, GENRE_SOURCES))
+
+
+def stream_rating_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ratings and votes per genre and year, brought up to date with every title file that has arrived.
+
+    ``output_dir`` holds the stored cube and the stream's checkpoint; give the
+    same folder again to take only new files.
+    """
+    output_dir = output_dir or scratch_path(spark, "rating-cube")
+    genres = reports.title_genres(star_from(spark, source_dir, ("movie_genres", "genres"))).distinct()
+    # A pattern names a folder as well as a single file, which a stream refuses by its plain path.
+    movies = rating_stream.arriving_titles(spark, f"{source_dir}/{{movies}}.parquet")
+    rating_stream.keep_current(rating_stream.rating_cube(movies, genres), f"{output_dir}/cube",
+                               f"{output_dir}/checkpoint").awaitTermination()
+    return rating_stream.current_cube(spark, f"{output_dir}/cube")
+
+
 # Star builders over the raw sources: every source row kept.
 
 def _built(spark: SparkSession, source_dir: str, source: str, builder) -> DataFrame:
@@ -406,7 +470,7 @@ def cube_measures(spark: SparkSession, source_dir: str, dimension: str = "titleT
     result = cube_job(spark, source_dir, [dimension], measures)
     path = f"{output_dir}/cube_{dimension}"
     write_csv(result, path)
-    return read_csv(spark, path, result.schema)
+    return read_csv(spark, path, result.schema).orderBy(*measure_order(measures, [dimension]))
 
 
 def cube_multi_dim(spark: SparkSession, source_dir: str,

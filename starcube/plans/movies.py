@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions import clean_text, parse_flag, parse_int
-from starcube.model import MEAN, SUM, TRUNCATED_MEAN, Dimension, Hop, Measure, Star, StarModel
+from starcube.model import COUNT, MEAN, SUM, TRUNCATED_MEAN, Dimension, Hop, Measure, Star, StarModel
 from starcube.operators.keys import numbered
 from starcube.sources.schemas import STAR_SCHEMAS
 
@@ -65,6 +65,7 @@ MOVIE_MODEL = StarModel(
     measures=(
         Measure("averageRating", "averageRating", MEAN, exact_scale=RATING_SCALE),
         Measure("numVotes", "numVotes", SUM),
+        Measure("titles", "movieId", COUNT),
         Measure("averageRuntime", "runtimeMinutes", TRUNCATED_MEAN, hop="movie"),
     ),
 )

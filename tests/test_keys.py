@@ -34,3 +34,12 @@ def test_filtered_and_in_memory_rows_are_dense_too(spark):
     assert_dense(numbered(twice, "n"), 2000)
     assert_dense(numbered(spark.range(0, 50, numPartitions=4), "n"), 50)
     assert numbered(spark.range(0), "n").collect() == []
+
+
+def test_rows_multiplied_to_the_same_total_are_dense(spark):
+    path = scratch_path(spark, "exploded")
+    spark.range(0, 3, numPartitions=1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    # Drops one row and doubles another, so the total stays the same.
+    assert_dense(numbered(rows.select(F.explode(F.expr("array_repeat(id, cast(id as int))"))), "n"), 3)
+    assert_dense(numbered(rows, "n"), 3)
