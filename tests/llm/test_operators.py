@@ -251,15 +251,42 @@ def test_a_repeated_page_keeps_its_text(spark):
         (1, whole + "once"), (1, whole + "once"), (2, whole + "once"), (3, whole + "alone")]
 
 
-def test_repeated_substrings_against_brute_force():
+def test_repeated_substrings_against_brute_force(spark):
     rng = np.random.default_rng(6)
-    tokens, pages = rng.integers(0, 3, 300).astype(np.uint64), np.repeat(np.arange(10), 30)
-    want = np.zeros(300, bool)
+    tokens, pages = rng.integers(0, 3, 300), np.repeat(np.arange(10), 30)
     grams = {i: tuple(tokens[i:i + 5]) for i in range(296) if pages[i] == pages[i + 4]}
-    for i, gram in grams.items():
-        if any(other == gram and pages[j] != pages[i] for j, other in grams.items()):
-            want[i:i + 5] = True
-    assert (main_text.repeated(tokens, pages, 5) == want).all()
+    want = {(pages[i], i % 30) for i, gram in grams.items()
+            if any(other == gram and pages[j] != pages[i] for j, other in grams.items())}
+    rows = [("h", p, [" ".join(map(str, tokens[p * 30:p * 30 + 11])), " ".join(map(str, tokens[p * 30 + 11:p * 30 + 30]))])
+            for p in range(10)]
+    df = spark.createDataFrame(rows + rows[:3], "host string, page long, parts array<string>")
+    found = main_text.repeated_places(df.repartition(7), 5).collect()
+    assert {(r.page, place) for r in found for place in r.places} == want
+
+
+def test_wrapper_classes_do_not_empty_a_page(spark):
+    pages = ["<body class='has-sidebar'><main><p>Body</p></main></body>",
+             "<div class='content header-fixed'><article><p>Body</p></article></div>",
+             "<div class='sidebar'><article><p>Body</p></article></div>",
+             "<article><p>Body</p><p class='share-price'>of</p><div class='related-work'>work</div></article>",
+             "<div class='related'><article>teaser</article></div><article>Body</article><div class='ad'>buy</div>",
+             "<article>Body<div class='comment-list'>me too</div></article><aside><article>other</article></aside>",
+             "<header role='banner'>top</header><div id='site-header'>top</div><p>Body</p>"]
+    df = spark.createDataFrame([(i, f"http://h{i}/", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    assert [r.text.split() for r in main_text.main_text(df).orderBy("page_id").collect()] == [
+        ["Body"], ["Body"], ["Body"], ["Body", "of", "work"], ["Body"], ["Body"], ["Body"]]
+    assert main_text.main_text(df.limit(0)).collect() == []
+
+
+def test_a_notice_goes_whatever_the_size_of_its_host(spark):
+    """Sixty unlabelled pages, five of which share a notice; the number of tasks changes nothing."""
+    notice = "<div>please read our terms before you go on</div>"
+    rows = [(i, "http://h/", "text", f"<div>{' '.join(f'w{i}x{k}' for k in range(300))}</div>" + notice * (i % 12 == 0))
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "page_id int, url string, text string, html string")
+    for tasks in (1, 13):
+        texts = [r.text for r in main_text.main_text(df.repartition(tasks)).collect()]
+        assert len(texts) == 60 and not any("terms" in t for t in texts) and all(len(t.split()) == 300 for t in texts)
 
 
 def test_personal_data_positions(spark):
