@@ -22,8 +22,9 @@ class PieceTable:
     """Encoded pieces, numbered as they first appear, up to ``limit`` of them.
 
     ``encode`` takes a list of texts and returns their ids end to end and the
-    number of ids of each. The table empties itself between batches once it
-    holds more than ``limit`` pieces, which bounds its memory; results do not
+    number of ids of each. Once the table holds more than ``limit`` pieces it
+    forgets, between batches, those it has met in one text only, or all if
+    that leaves it over half full. This bounds its memory; results do not
     depend on the limit.
     """
 
@@ -38,12 +39,25 @@ class PieceTable:
         self._unsafe: set[str] = set()
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
+        self._texts = np.empty(0, np.int32)
         self.lengths = np.empty(0, np.int64)
 
+    def _shrink(self) -> None:
+        kept = np.flatnonzero(self._texts > 1)
+        if len(kept) * 2 > self._limit:
+            return self._clear()
+        pieces = list(self._index)
+        if len(self._ids):  # a table of counts alone holds none
+            self._ids = self.ids(kept)
+        self.lengths = self.lengths[kept]
+        self._starts = np.cumsum(self.lengths) - self.lengths
+        self._texts = self._texts[kept]
+        self._index = {pieces[i]: n for n, i in enumerate(kept)}
+
     def rows(self, texts: list[str]) -> list[np.ndarray]:
         """The piece numbers of every text, in text order."""
         if len(self._index) > self._limit:
-            self._clear()
+            self._shrink()
         keys = [self._quick(text) for text in texts]
         new = set().union(*keys).difference(self._index, self._unsafe)
         # White space next to a cut makes the cut unsafe; such texts are cut again with care.
@@ -59,7 +73,10 @@ class PieceTable:
         if new:
             self._add(list(new))
         find = self._index.__getitem__
-        return [np.fromiter(map(find, own), np.int64, len(own)) for own in keys]
+        found = [np.fromiter(map(find, own), np.int64, len(own)) for own in keys]
+        for own in found:
+            self._texts[own] += 1
+        return found
 
     # A key without a leading space follows a cut, so its text has one; the
     # first piece of a text is marked with a leading space instead.
@@ -82,6 +99,7 @@ class PieceTable:
         starts = len(self._ids) + np.cumsum(lengths) - lengths
         self._ids = np.concatenate([self._ids, ids])
         self._starts = np.concatenate([self._starts, starts])
+        self._texts = np.concatenate([self._texts, np.zeros(len(new), np.int32)])
         self.lengths = np.concatenate([self.lengths, lengths])
 
     def ids(self, rows: np.ndarray) -> np.ndarray:

@@ -316,3 +316,9 @@ def test_a_full_piece_table_changes_no_ids():
     for text in ("one two three", "two  three\n four", "", "one two three"):
         rows, = table.rows([text])
         assert bytes(table.ids(rows).astype(np.uint8)).decode() == text
+    often = PieceTable(encode, limit=6)
+    for i in range(40):
+        text = f"often here {i} and {i % 7} again"
+        rows, = often.rows([text])
+        assert bytes(often.ids(rows).astype(np.uint8)).decode() == text
+    assert len(often.lengths) <= 6 + 6
