@@ -23,9 +23,9 @@ class PieceTable:
 
     ``encode`` takes a list of texts and returns their ids end to end and the
     number of ids of each. Once the table holds more than ``limit`` pieces it
-    forgets, between batches, those it has met in one text only, or all if
-    that leaves it over half full. This bounds its memory; results do not
-    depend on the limit.
+    keeps, between batches, at most half as many: those met in the most
+    texts, and in two at least. This bounds its memory; results do not depend
+    on the limit.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
@@ -43,9 +43,8 @@ class PieceTable:
         self.lengths = np.empty(0, np.int64)
 
     def _shrink(self) -> None:
-        kept = np.flatnonzero(self._texts > 1)
-        if len(kept) * 2 > self._limit:
-            return self._clear()
+        half = self._limit // 2
+        kept = np.flatnonzero(self._texts > max(1, np.partition(self._texts, -half - 1)[-half - 1]))
         pieces = list(self._index)
         if len(self._ids):  # a table of counts alone holds none
             self._ids = self.ids(kept)

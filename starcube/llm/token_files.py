@@ -21,9 +21,11 @@ The files are Parquet, one row per document in ascending id order:
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +121,10 @@ def unpack(words: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     return ids
 
 
+# A piece whose only space is its first character.
+_ONE_SPACE = re.compile(r" \S[^ ]*")
+
+
 class Encoder:
     """Whole texts to ids with the tokenizers library, each distinct piece encoded once."""
 
@@ -144,14 +150,13 @@ class Encoder:
         line with others of its kind: the tokens that begin with a space tell
         where each starts.
         """
-        alike = [p[:1] == " " and p.rfind(" ") == 0 and len(p) > 1 and not p[1].isspace() for p in pieces]
-        line = [p for p, same in zip(pieces, alike) if same]
-        rest = self._ids([p for p, same in zip(pieces, alike) if not same])
+        alike = np.array(list(map(bool, map(_ONE_SPACE.fullmatch, pieces))), bool)
+        line = list(compress(pieces, alike))
+        rest = self._ids(list(compress(pieces, ~alike)))
         joined = self._ids(["".join(line[i:i + 1000]) for i in range(0, len(line), 1000)])
         ids = np.concatenate([np.empty(0, np.uint32), *joined])
         starts = np.flatnonzero(self._spaced[ids])
         lengths = np.zeros(len(pieces), np.int64)
-        alike = np.array(alike, bool)
         lengths[alike] = np.diff(starts, append=len(ids))
         lengths[~alike] = [len(r) for r in rest]
         out = np.empty(int(lengths.sum()), np.uint32)
