@@ -223,6 +223,11 @@ def frequent_collaborators(spark: SparkSession, source_dir: str, length: int = p
     return people.frequent_collaborators(star_from(spark, source_dir, PERSON_SOURCES), length)
 
 
+def degrees_of_separation(spark: SparkSession, source_dir: str, start: str | None = None) -> DataFrame:
+    """How many shared titles separate every credited person from ``start``."""
+    return people.degrees_of_separation(star_from(spark, source_dir, PERSON_SOURCES), start)
+
+
 def people_by_genre_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credits and different people per genre and year, with all subtotals."""
     return people.people_by_genre_and_year(star_from(spark, source_dir, ANALYSIS_SOURCES))

@@ -101,6 +101,38 @@ def frequent_collaborators(star: Star, length: int = PARTNERS, large_cast: int =
         "personId", "rank", "partnerId", "partnerName", "sharedTitles")
 
 
+def degrees_of_separation(star: Star, start: str | None = None) -> DataFrame:
+    """The fewest shared titles that lead from ``start`` to every credited person; null without a chain.
+
+    ``start`` is a person's id, by default the one with the most titles (the
+    first by id in a tie). The search goes from people to their titles and on
+    to the people of those, one step for all at a time; no step pairs people,
+    and each looks only at titles and people not reached before. Steps are
+    written to the shared scratch folder.
+    """
+    spark, root = star.fact.sparkSession, scratch_path(star.fact.sparkSession, "degrees")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    seen = kept(appearances(star), "appearances")
+    if start is None:
+        first = seen.groupBy("personId").count().orderBy(F.desc("count"), "personId").first()
+        start = first.personId if first else ""
+    people = kept(seen.where(F.col("personId") == start).select("personId", F.lit(0).alias("degrees")).distinct(), "people-0")
+    reached, titles, step = people, None, 0
+    while not people.isEmpty():
+        step += 1
+        new = seen.join(people, "personId", "left_semi").select("movieId").distinct()
+        new = kept(new if titles is None else new.join(titles, "movieId", "left_anti"), f"titles-{step}")
+        titles = new if titles is None else titles.union(new)
+        people = kept(seen.join(new, "movieId", "left_semi").select("personId").distinct()
+                      .join(reached, "personId", "left_anti").withColumn("degrees", F.lit(step)), f"people-{step}")
+        reached = reached.union(people)
+    return seen.select("personId").distinct().join(reached, "personId", "left")
+
+
 def people_by_genre_and_year(star: Star, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Credits and different people per genre and start year, with all subtotals.
 

@@ -77,6 +77,26 @@ def test_collaborators_with_large_casts(star, data, large_cast):
     assert len(found) == len(want)
 
 
+def test_degrees_against_a_plain_search(spark):
+    # A chain of ten people, a separate pair and somebody on an unknown title.
+    casts = [(f"m{i}", f"p{i}") for i in range(10)] + [(f"m{i}", f"p{i + 1}") for i in range(10)]
+    casts += [("m20", "q1"), ("m20", "q2"), ("m99", "q3"), ("m3", "p9"), ("m3", "p9")]
+    movies = [(f"m{i}", "movie", "A", "A", "0", "1990", "\\N", "90", 5.0, 5) for i in range(21)]
+    star = analytic_star(sources(spark, {
+        "movies": movies, "persons": [(p, "Kim", "\\N", "\\N") for p in sorted({p for _, p in casts})],
+        "principals": [(i, m, 1, p, "\\N", "\\N", None) for i, (m, p) in enumerate(casts)]}))
+    for start in (None, "p0", "q1", "nobody"):
+        want = {p: None for m, p in casts if m != "m99"}
+        found = {"p9" if start is None else start} & set(want)
+        step = 0
+        while found:
+            want |= dict.fromkeys(found, step)
+            near = {m for m, p in casts if p in found}
+            found = {p for m, p in casts if m in near and m != "m99" and want[p] is None}
+            step += 1
+        assert dict(map(tuple, people.degrees_of_separation(star, start).collect())) == want
+
+
 def test_careers_cut_into_ranges(spark):
     rnd = random.Random(3)
     movies = [(f"m{i}", "movie", "A", "A", "0", str(rnd.randint(1990, 1999)), "\\N", "90",
