@@ -102,6 +102,15 @@ def passages(terms: np.ndarray, ends: np.ndarray, telling: np.ndarray, width: in
     return terms[owner], first, text, (window[first] - firsts[text] - width + 1) * BLOCK
 
 
+def phrase_texts(terms: np.ndarray, ends: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Which of the texts that lie end to end hold the words of ``phrase`` in a row."""
+    at = np.flatnonzero(terms[:max(0, len(terms) - len(phrase) + 1)] == phrase[0])
+    for i in range(1, len(phrase)):
+        at = at[terms[at + i] == phrase[i]]
+    text = np.searchsorted(ends, at, "right")
+    return np.unique(text[text == np.searchsorted(ends, at + len(phrase) - 1, "right")])
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     for whole in batches:
         for start in range(0, whole.num_rows, 2000):
@@ -225,6 +234,8 @@ def _leaks(docs: DataFrame, ids: list, texts: list[str], item_kind: str, cosine:
     wanted = np.stack([space[part].sum(axis=0) for part in items.parts])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
     telling = items.telling
+    # Too short for a passage of three telling words.
+    short = [(number, item) for number, item in enumerate(items.terms) if 0 < len(item) < 3]
 
     def share_around(item: np.ndarray, doc: np.ndarray, at: int, rest: int) -> float:
         """The share of the item found in order near ``at``, zero without its answer."""
@@ -240,6 +251,8 @@ def _leaks(docs: DataFrame, ids: list, texts: list[str], item_kind: str, cosine:
             own, first, text, start = passages(terms, ends, telling, WIDTH, 3)
             found: dict[tuple[int, int], tuple[float, float]] = {}
             shares: dict[tuple[int, int, int], float] = {}
+            for item, phrase in short:
+                found |= {(int(doc), item): (1.0, 1.0) for doc in phrase_texts(terms, ends, phrase)}
             for low, part in _groups(first, len(own)):
                 place = row_sums(space, own, part)
                 near = place @ wanted.T / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)
@@ -272,7 +285,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4,
 
     ``overlap`` is the share of the item's telling words found in order, and
     the best of an item's places in a document counts. Items may have any
-    length; those of over 64 words are looked for in parts. About ``rank``
+    length; those of over 64 words are looked for in parts, and those of one or
+    two words as exact phrases, so a common word makes a poor item. About ``rank``
     parts are searched at a time, as many as the latent space has directions,
     so a benchmark of any size is covered with bounded memory. Items without words
     and null or blank documents match nothing. Rows that repeat a document id

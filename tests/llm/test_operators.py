@@ -194,6 +194,18 @@ def test_a_long_benchmark_item_is_found(spark):
         assert min(r.overlap for r in found) == 1
 
 
+def test_items_of_one_and_two_words_are_found(spark):
+    rng = np.random.default_rng(15)
+    texts = [" ".join(rng.choice([f"term{i}" for i in range(500)], 80)) for _ in range(20)]
+    texts[3], texts[4] = f"{texts[3]} Zebra, quux", f"quux {texts[4]} zebra"
+    texts[5] += " xyzzy"
+    docs = spark.createDataFrame(list(enumerate(texts + ["zebra", "quux"])), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "zebra quux"), (2, "xyzzy!"), (3, " ".join(["other words of an item"] * 4))],
+                                  "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (5, 2)}
+
+
 def test_rows_with_shared_or_missing_ids_are_judged_by_their_text(spark):
     rng = np.random.default_rng(12)
     a, b, c, d, item = (" ".join(rng.choice([f"term{i}" for i in range(4000)], 60)) for _ in range(5))
