@@ -17,6 +17,7 @@ BEST_FIRST = {
     "cube_by_genre_name": ["genreName"],
     "cube_by_start_year": ["startYear"],
     "cube_by_title_type": ["titleType"],
+    "cube_measures": ["titleType"],
     "cube_by_person_name": ["name"],
     "cube_genre_by_start_year": ["genreName", "startYear"],
 }
