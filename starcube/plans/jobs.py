@@ -445,7 +445,7 @@ def csv_sink_result(spark: SparkSession, source_dir: str, output_dir: str | None
     ensure_checkpoint_dir(spark)
     result = rating_by_genre(spark, source_dir)
     path = f"{output_dir}/rating_by_genre"
-    write_csv(result, path, single_file=True)
+    write_csv(result, path, single_file=True, order_by=measure_order(["averageRating"], ["genreName"]))
     return read_csv_in_order(spark, path, result.schema)
 
 

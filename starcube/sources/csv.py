@@ -9,7 +9,7 @@ field is null while a quoted empty field (``""``) is empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -88,17 +88,19 @@ def read_csv_in_order(spark: SparkSession, path: str, schema: StructType | None
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               null_value: str | None = None, mode: str = "overwrite",
-              quote_all: bool = False) -> None:
+              quote_all: bool = False, order_by: list[Column] | None = None) -> None:
     """Write header CSV to the folder ``path``, replacing an earlier one.
 
     Row order is kept: a sorted DataFrame writes its range partitions to
-    part files in order. ``single_file`` funnels the rows into one file; use
-    it only for results of bounded size. ``null_value`` is the text written
+    part files in order. ``single_file`` funnels the rows into one file, sorted
+    by ``order_by`` there; use it only for results of bounded size. ``null_value`` is the text written
     for null (empty by default). Fields are quoted where CSV needs it; with
     ``quote_all`` every one is, so readers that trim keep edge spaces.
     """
     if single_file:
         df = df.coalesce(1)
+        if order_by:
+            df = df.sortWithinPartitions(*order_by)
     writer = (df.write.mode(mode).options(**_COMMON).option("quoteAll", str(quote_all).lower())
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
