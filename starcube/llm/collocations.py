@@ -44,6 +44,19 @@ _WORDS = "block long, ids binary, key int, lang string, word string, n long"
 _PAIRS = "block long, ids binary, names binary, a long, b long, n long"
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """Numbers byte by byte, all lowest bytes first, then the next ones, compressed."""
+    planes = np.ascontiguousarray(ids.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return len(ids).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` made ``data`` from."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
 def split_words(text: str) -> list[bytes]:
     """The words of a text, with a break wherever a piece ends."""
     return text.encode().translate(_SIGNS).replace(_BREAK, b" " + _BREAK + b" ").split()
@@ -77,7 +90,7 @@ def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             ids = np.concatenate(runs)
             counts = np.bincount(ids)
             block = part << 32 | number
-            yield pa.RecordBatch.from_pylist([{"block": block, "ids": ids.tobytes()}], schema)
+            yield pa.RecordBatch.from_pylist([{"block": block, "ids": packed(ids)}], schema)
             for lang, known in words.items():
                 del known[_BREAK]
                 keys = np.fromiter(known.values(), np.int32, len(known))
@@ -139,7 +152,7 @@ def _pair_rows(block: int, ids: np.ndarray, names: np.ndarray) -> pa.Table:
     a, b = np.divmod(keys, len(names) + 1)
     schema = pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("names", pa.binary()), ("a", pa.int64()),
                         ("b", pa.int64()), ("n", pa.int64())])
-    own = pa.Table.from_pylist([{"block": block, "ids": ids.tobytes(), "names": names.tobytes()}], schema)
+    own = pa.Table.from_pylist([{"block": block, "ids": packed(ids), "names": names.tobytes()}], schema)
     none = pa.nulls(len(keys), pa.binary())
     pairs = pa.Table.from_arrays([pa.array(np.full(len(keys), block)), none, none, pa.array(names[a - 1]),
                                   pa.array(names[b - 1]), pa.array(counts)], schema=schema)
@@ -148,7 +161,7 @@ def _pair_rows(block: int, ids: np.ndarray, names: np.ndarray) -> pa.Table:
 
 def _from_words(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
     """Pair counts of a block whose frequent words are ``ranked``."""
-    found = np.frombuffer(blocks["ids"][0].as_py(), np.int32)
+    found = unpacked(blocks["ids"][0].as_py())
     ids, names = renumbered(found, ranked["key"].to_numpy(), ranked["id"].to_numpy())
     return _pair_rows(blocks["block"][0].as_py(), ids, names)
 
@@ -156,7 +169,7 @@ def _from_words(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
 def _from_pairs(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
     """Pair counts of a block in which the ``ranked`` pairs take the place of their parts."""
     names = np.frombuffer(blocks["names"][0].as_py(), np.int64)
-    found = pair_keys(np.frombuffer(blocks["ids"][0].as_py(), np.int32), len(names))
+    found = pair_keys(unpacked(blocks["ids"][0].as_py()), len(names))
     a, b = (np.searchsorted(names, ranked[c].to_numpy()) + 1 for c in ("a", "b"))
     ids, names = renumbered(found, a * (len(names) + 1) + b, ranked["id"].to_numpy())
     return _pair_rows(blocks["block"][0].as_py(), ids, names)
@@ -176,7 +189,7 @@ def _counted_again(counted: DataFrame, ranked: DataFrame, by: list[str], key: li
     found = counted.where("ids IS NULL").join(own, by).select(F.col("block").alias("within"), *key, "id")
     blocks = counted.where("ids IS NOT NULL").select("block", "ids", *(["names"] if step is _from_pairs else []))
     # A block is a group of its own and never holds more than its words.
-    return saved(blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(step, _PAIRS), "pairs")
+    return saved(blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(step, _PAIRS), "pairs", "zstd")
 
 
 def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFrame]:
@@ -221,7 +234,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(text_col, F.lit("")).alias("text"))
-    blocks = saved(word_blocks(texts, block_words), "word-blocks")
+    blocks = saved(word_blocks(texts, block_words), "word-blocks", "zstd")
     sizes = blocks.where("ids IS NULL").groupBy("lang").agg(F.sum("n").alias("words"))
     phrases = frequent_phrases(blocks, longest, least)
     # A cut's score may pass 64 bits before the division.

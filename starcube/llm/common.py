@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcube.session import scratch_path
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the cluster's shared scratch folder and read back.
 
     Cuts the lineage, so work that several later steps need runs once and
@@ -15,7 +15,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
