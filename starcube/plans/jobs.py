@@ -20,7 +20,7 @@ from starcube.operators.keys import numbered
 from starcube.operators.slices import Between, sliced
 from starcube.plans import analyses as an
 from starcube.plans import checks as ck
-from starcube.plans import clean_load
+from starcube.plans import clean_load, forecasts
 from starcube.plans import movies as mv
 from starcube.plans import people, reports, trends
 from starcube.plans import warehouse as wh
@@ -253,6 +253,11 @@ def moving_rating_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.moving_rating_by_genre(star_from(spark, source_dir, GENRE_SOURCES))
 
 
+def expected_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rating each title's attributes suggest."""
+    return forecasts.expected_ratings(star_from(spark, source_dir, GENRE_SOURCES + ("principals",)))
+
+
 def vote_quantiles_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typical and high vote counts per genre."""
     return trends.vote_quantiles_by_genre(star_from(spark, source_dir, GENRE_SOURCES))
