@@ -25,7 +25,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +92,14 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def unpack(words: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """The ids of coded ``words``; ``blocks`` holds the first word of each block."""
+    return unpack_all(words, blocks, blocks[:0])[0]
+
+
+def unpack_all(words: np.ndarray, blocks: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of coded ``words``, and how many of them lie before each word in ``edges``.
+
+    Sequences may lie end to end; an edge is the first word of one.
+    """
     selector = (words & np.uint64(15)).astype(np.int64)
     if (selector == 0).any():
         # The word after an escape is plain data. A block starts with a selector,
@@ -118,7 +126,7 @@ def unpack(words: np.ndarray, blocks: np.ndarray) -> np.ndarray:
             for i in range(count):
                 ids[to + i] = value >> np.uint64(4 + i * bits) & np.uint64((1 << bits) - 1)
     ids[first[chosen == 0]] = words[heads[chosen == 0] + 1]
-    return ids
+    return ids, first[np.searchsorted(heads, edges)]
 
 
 # A piece whose only space is its first character.
@@ -236,15 +244,20 @@ def decoded_checksums(rows: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, sums = [], []
-            for words, blocks in zip(batch.column(2).to_pylist(), batch.column(3)):
-                ids = unpack(np.frombuffer(words, "<u8"), np.asarray(blocks.values))
-                sizes.append(len(ids))
-                sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                coded = batch.column(2).to_pylist()
+                lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 8
+                edges = np.cumsum(lengths) - lengths
+                blocks = batch.column(3).flatten().to_numpy() + np.repeat(
+                    edges, batch.column(3).value_lengths().to_numpy())
+                ids, cuts = unpack_all(np.frombuffer(b"".join(coded), "<u8"), blocks, edges)
+                ids, cuts = ids.astype("<u4"), np.append(cuts, len(ids))
+                sums = [zlib.crc32(ids[a:b]) for a, b in pairwise(cuts.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(np.diff(cuts)), pa.array(sums, pa.int64())],
+                    ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return rows.select("doc_id", "start", "words", "blocks").mapInArrow(
         decode, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
