@@ -200,13 +200,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     schema = f"doc_id {kind}, n_tokens long, offset long, words binary, blocks array<int>, shard int"
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = _encoder(tokenizer), 0
+        encoder, offset, end = _encoder(tokenizer), 0, np.array([end_id], np.uint32)
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 found = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
                 sizes = np.fromiter(map(len, found), np.int64, len(found)) + 1
-                ids = np.concatenate([x for own in found for x in (own, [end_id])]).astype(np.uint32)
+                ids = np.concatenate([x for own in found for x in (own, end)])
                 n_blocks = -(-sizes // BLOCK)
                 lengths = np.full(int(n_blocks.sum()), BLOCK, np.int64)
                 last = np.cumsum(n_blocks) - 1
