@@ -41,7 +41,8 @@ _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS,
                          b"abcdefghijklmnopqrstuvwxyz " + _BREAK * len(_BREAKS))
 
 _WORDS = "block long, ids binary, key int, lang string, word string, n long"
-_PAIRS = "block long, ids binary, names binary, a long, b long, n long"
+_UNITS = "block long, ids binary, names binary"
+_PAIRS = "block long, a long, b long, n long"
 
 
 def packed(ids: np.ndarray) -> bytes:
@@ -146,50 +147,57 @@ def renumbered(found: np.ndarray, keys: np.ndarray, names: np.ndarray) -> tuple[
     return ids[(ids > 0) | np.append(True, ids[:-1] > 0)], names[order]
 
 
-def _pair_rows(block: int, ids: np.ndarray, names: np.ndarray) -> pa.Table:
-    """A block's row and its pairs with their counts."""
-    keys, counts = count_pairs(ids, len(names))
-    a, b = np.divmod(keys, len(names) + 1)
-    schema = pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("names", pa.binary()), ("a", pa.int64()),
-                        ("b", pa.int64()), ("n", pa.int64())])
-    own = pa.Table.from_pylist([{"block": block, "ids": packed(ids), "names": names.tobytes()}], schema)
-    none = pa.nulls(len(keys), pa.binary())
-    pairs = pa.Table.from_arrays([pa.array(np.full(len(keys), block)), none, none, pa.array(names[a - 1]),
-                                  pa.array(names[b - 1]), pa.array(counts)], schema=schema)
-    return pa.concat_tables([own, pairs])
+def _units(blocks: pa.Table, found: np.ndarray, keys: np.ndarray, ranked: pa.Table) -> pa.Table:
+    """The block with ``found`` renumbered by its own frequent units, whose ids are ``names``."""
+    ids, names = renumbered(found, keys, ranked["id"].to_numpy())
+    return pa.table({"block": blocks["block"], "ids": [packed(ids)], "names": [names.tobytes()]})
 
 
 def _from_words(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
-    """Pair counts of a block whose frequent words are ``ranked``."""
-    found = unpacked(blocks["ids"][0].as_py())
-    ids, names = renumbered(found, ranked["key"].to_numpy(), ranked["id"].to_numpy())
-    return _pair_rows(blocks["block"][0].as_py(), ids, names)
+    """A block as its ``ranked`` words, which are the frequent ones."""
+    return _units(blocks, unpacked(blocks["ids"][0].as_py()), ranked["key"].to_numpy(), ranked)
 
 
 def _from_pairs(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
-    """Pair counts of a block in which the ``ranked`` pairs take the place of their parts."""
+    """A block in which the ``ranked`` pairs take the place of their parts."""
     names = np.frombuffer(blocks["names"][0].as_py(), np.int64)
     found = pair_keys(unpacked(blocks["ids"][0].as_py()), len(names))
     a, b = (np.searchsorted(names, ranked[c].to_numpy()) + 1 for c in ("a", "b"))
-    ids, names = renumbered(found, a * (len(names) + 1) + b, ranked["id"].to_numpy())
-    return _pair_rows(blocks["block"][0].as_py(), ids, names)
+    return _units(blocks, found, a * (len(names) + 1) + b, ranked)
 
 
-def _ranked(counted: DataFrame, by: list[str], least: int) -> DataFrame:
+def pair_counts(blocks: DataFrame) -> DataFrame:
+    """How often units ``a`` and ``b`` are neighbours in each block.
+
+    Counting again takes less than keeping all pairs: most are rare, and a
+    block is a small part of the size of its pairs.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, ids, names in zip(*batch.columns, strict=True):
+                names = np.frombuffer(names.as_py(), np.int64)
+                keys, counts = count_pairs(unpacked(ids.as_py()), len(names))
+                a, b = np.divmod(keys, len(names) + 1)
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block.as_py()), "a": names[a - 1],
+                                                  "b": names[b - 1], "n": counts})
+
+    return blocks.mapInArrow(counted, _PAIRS)
+
+
+def _ranked(counts: DataFrame, by: list[str], least: int) -> DataFrame:
     """Frequent words or pairs with an ``id`` that grows as they get rarer."""
-    totals = counted.where("ids IS NULL").groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    totals = counts.groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return saved(totals.orderBy(F.desc("n"), *by).withColumn("id", F.monotonically_increasing_id()), "phrases")
 
 
-def _counted_again(counted: DataFrame, ranked: DataFrame, by: list[str], key: list[str], step) -> DataFrame:
-    """The blocks with their frequent words or pairs as units, and the units' pairs counted."""
+def _in_units(blocks: DataFrame, counts: DataFrame, ranked: DataFrame, by: list[str], key: list[str], step) -> DataFrame:
+    """The blocks with their frequent words or pairs as units."""
     own = ranked.select(*by, "id")
     if ranked.count() <= BROADCAST_ROWS:
         own = F.broadcast(own)
-    found = counted.where("ids IS NULL").join(own, by).select(F.col("block").alias("within"), *key, "id")
-    blocks = counted.where("ids IS NOT NULL").select("block", "ids", *(["names"] if step is _from_pairs else []))
+    found = counts.join(own, by).select(F.col("block").alias("within"), *key, "id")
     # A block is a group of its own and never holds more than its words.
-    return saved(blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(step, _PAIRS), "pairs", "zstd")
+    return saved(blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(step, _UNITS), "units")
 
 
 def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFrame]:
@@ -200,13 +208,16 @@ def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFr
     ones (``tails``), and ``a`` and ``b``, the ids of the two phrases one word
     shorter that it consists of.
     """
-    words = _ranked(blocks, ["lang", "word"], least)
+    counts = blocks.where("ids IS NULL")
+    words = _ranked(counts, ["lang", "word"], least)
     none = F.array().cast("array<long>")
     found = [words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
                           none.alias("heads"), none.alias("tails"))]
-    counted = _counted_again(blocks, words, ["lang", "word"], ["key"], _from_words)
+    units = _in_units(blocks.where("ids IS NOT NULL").select("block", "ids"), counts, words, ["lang", "word"], ["key"],
+                      _from_words)
     for size in range(2, longest + 1):
-        pairs = _ranked(counted, ["a", "b"], least)
+        counts = pair_counts(units)
+        pairs = _ranked(counts, ["a", "b"], least)
         first = found[-1].select(F.col("id").alias("a"), "lang", F.col("phrase").alias("first"),
                                  F.concat("heads", F.array("n")).alias("heads"))
         second = found[-1].select(F.col("id").alias("b"), "last", F.concat("tails", F.array("n")).alias("tails"))
@@ -214,7 +225,7 @@ def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFr
             "id", "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "last", "n", "heads", "tails", "a", "b"),
             "phrases"))
         if size < longest:
-            counted = _counted_again(counted, pairs, ["a", "b"], ["a", "b"], _from_pairs)
+            units = _in_units(units, counts, pairs, ["a", "b"], ["a", "b"], _from_pairs)
     return found
 
 
