@@ -4,7 +4,8 @@ Licence texts vary in case, punctuation, spelling and copyright lines. With
 those normalised away, equal texts have equal digests, so finding a known
 licence is a hash join. A document is looked up as a whole and by each of
 its lines, since short notices stand on lines of their own. Long texts are
-sought anywhere in a document's canonical text, however their lines break.
+found anywhere, however their lines break: wherever the first words of one
+occur, the digest of as long a stretch as the known text is looked up.
 
 Whole texts of the Creative Commons licences other than CC0, of BSD-2-Clause
 and of older versions are not included, and BSD-3-Clause only as the
@@ -13,6 +14,7 @@ University of California words it; callers can pass others.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +80,7 @@ KNOWN += [(name, True, (Path(__file__).parent / "license_texts" / f"{file}.txt")
 _END = "END OF TERMS AND CONDITIONS"
 KNOWN += [(name, commercial, text.partition(_END)[0] + _END) for name, commercial, text in KNOWN if _END in text]
 LONG = 20  # words from which a text is sought anywhere, not only on a line of its own
+OPENING = 8  # first words that show where a long text may begin
 
 
 def canonical(text: Column) -> Column:
@@ -96,6 +99,27 @@ def on_one_line(canonical_text: Column) -> Column:
     return F.trim(F.regexp_replace(canonical_text, r"\s++", " "))
 
 
+def _long_texts_inside(clean: DataFrame, long: list) -> DataFrame:
+    """The ``long`` texts that occur in ``flat``, a row for each place."""
+    def opening(text: str) -> str:
+        return " ".join(text.split()[:OPENING])
+
+    # Canonical texts hold letters, digits and spaces only, so they are patterns as they are.
+    begins = rf"(?<![^ ])(?=(?:{'|'.join(sorted({opening(r['text']) for r in long}))})(?![^ ]))"
+    # A known text may hold openings of others, which cut it into as many pieces.
+    most = max(len(re.findall(begins, r["text"])) for r in long)
+    places = clean.select("doc_id", F.split("flat", begins).alias("pieces")).select("doc_id", F.explode(F.transform(
+        "pieces", lambda _, i: F.array_join(F.slice("pieces", i + 1, F.lit(most)), ""))).alias("stretch"))
+    wanted = clean.sparkSession.createDataFrame(
+        [(opening(r["text"]), r["license"], r["commercial"], len(r["text"]), r["text"]) for r in long],
+        "opening string, license string, commercial boolean, size int, text string").select(
+        "opening", "license", "commercial", "size", F.sha2("text", 256).alias("digest"))
+    return (places.withColumn("opening", F.substring_index("stretch", " ", OPENING)).join(F.broadcast(wanted), "opening")
+            .where(F.substring("stretch", F.col("size") + 1, F.lit(1)).isin("", " ")
+                   & (F.sha2(F.left("stretch", F.col("size")), 256) == F.col("digest")))
+            .select("doc_id", "license", "commercial", F.lit(False).alias("whole"), F.lit(1).alias("notices")))
+
+
 def license_scan(docs: DataFrame, known: list[tuple[str, bool, str]] = KNOWN, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """The known licences of every document that states one.
@@ -103,8 +127,8 @@ def license_scan(docs: DataFrame, known: list[tuple[str, bool, str]] = KNOWN, id
     One row per document id and licence: ``doc_id``, ``license``,
     ``commercial`` (whether it allows commercial reuse), ``whole`` (whether
     the document is that text and nothing else) and ``notices`` (how often it
-    occurs). Null and blank texts state none. Rows that repeat an id are
-    counted together, null ids as one document.
+    occurs). Null and blank texts state none, and no documents give no rows.
+    Rows that repeat an id are counted together, null ids as one document.
     """
     spark = docs.sparkSession
     # The known licences are a short list held by the caller.
@@ -125,14 +149,7 @@ def license_scan(docs: DataFrame, known: list[tuple[str, bool, str]] = KNOWN, id
     found = parts.join(F.broadcast(digests), "digest").where(F.col("whole") | ~F.col("long")).select(
         "doc_id", "license", "commercial", "whole", F.when(F.col("whole"), 0).otherwise(1).alias("notices"))
     if long:
-        def times(text: str) -> Column:
-            return F.when(F.contains("flat", F.lit(text)), F.floor(
-                (F.length("flat") - F.length(F.replace("flat", F.lit(text), F.lit("")))) / len(text))).otherwise(0)
-
-        inside = F.array(*[F.struct(F.lit(r["license"]).alias("license"), F.lit(r["commercial"]).alias("commercial"),
-                                    times(r["text"]).cast("int").alias("notices")) for r in long])
-        found = found.union(clean.select("doc_id", F.explode(F.filter(inside, lambda x: x["notices"] > 0)).alias("x"))
-                            .select("doc_id", "x.license", "x.commercial", F.lit(False), "x.notices"))
+        found = found.union(_long_texts_inside(clean, long))
     return found.groupBy("doc_id", "license", "commercial").agg(
         F.max("whole").alias("whole"), F.greatest(F.sum("notices"), F.lit(1)).alias("notices"))
 
