@@ -34,6 +34,7 @@ PROPOSED = {
 CREDENTIAL_WORDS = r"(?i)(?:password|passwd|pwd|secret|token|api.?key)[\x20=:\"']*$"
 FEATURES = ["size", "digits", "capitals", "hex", "variety", "after_sign", "quoted", "assigned"]
 _CONTEXT = 24
+_STEPS = 1000  # steps in which scores are told apart
 
 
 def _valid(kind: str, spans: str) -> Column:
@@ -96,25 +97,31 @@ def _selected(proposals: DataFrame, sample: int, precision: float) -> DataFrame:
 
     Candidates next to a word such as "password" are taken as examples of
     credentials and the others as counter-examples. The trees do not see that
-    word, so they also recognise credentials without one.
+    word, so they also recognise credentials without one. Either sort gives up
+    to half of the sample, so rare credentials are learned too; the threshold
+    rests on all candidates. Equal ones with equal surroundings count once.
     """
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(_features(proposals))
-    rows = rows.withColumn("label", F.col("before").rlike(CREDENTIAL_WORDS).cast("double"))
-    chosen = saved(rows.withColumn("draw", F.xxhash64("found", "start"))
-                   .orderBy("draw", "found", "start").limit(sample).select("vector", "label", "draw"), "examples")
-    fit, held = chosen.where("pmod(draw, 5) > 0"), chosen.where("pmod(draw, 5) = 0")
+    rows = _features(proposals).withColumn("label", F.col("before").rlike(CREDENTIAL_WORDS).cast("double"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector")
+    examples = saved(rows.select(*FEATURES, "label", F.xxhash64("found", "before", "after").alias("draw")).distinct(),
+                     "candidates")
+    telling, other = (examples.where(F.col("label") == label).orderBy("draw", *FEATURES).limit(sample // 2)
+                      for label in (1, 0))
+    fit = saved(telling.union(other), "examples")
     if fit.select("label").distinct().count() < 2:
         return rows.where(F.lit(False))
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=7).fit(fit)
-    score = vector_to_array("probability")[1]
-    # At most a fifth of the bounded sample.
-    scored = sorted(model.transform(held).select(score.alias("score"), "label").collect(), reverse=True)
-    threshold, right = 1.0, 0.0
-    for seen, row in enumerate(scored, 1):
-        right += row["label"]
-        if right >= precision * seen and (seen == len(scored) or scored[seen]["score"] < row["score"]):
-            threshold = row["score"]
-    return model.transform(rows).where(score >= threshold)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=7).fit(
+        vectors.transform(fit))
+    step = F.floor(vector_to_array("probability")[1] * _STEPS)
+    # One row per step of the score, however many candidates there are.
+    counts = (model.transform(vectors.transform(examples)).groupBy(step.alias("step"))
+              .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("seen")).collect())
+    threshold, right, seen = _STEPS + 1, 0.0, 0
+    for row in sorted(counts, reverse=True):
+        right, seen = right + row["right"], seen + row["seen"]
+        if right >= precision * seen:
+            threshold = row["step"]
+    return model.transform(vectors.transform(rows)).where(step >= threshold)
 
 
 def personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.95, id_col: str = "doc_id",
@@ -123,11 +130,12 @@ def personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.95
 
     Columns: ``doc_id``; the number of e-mail addresses, IP addresses, card
     and phone numbers; ``base_sha256``, the digest of their list of
-    ``kind:start:end``; and ``spans``, that list with the selected credentials
-    at its end. ``sample`` bounds the candidates that the trees are fitted to
-    and ``precision`` is what the threshold must reach on held-out ones;
-    without examples of both sorts no credential is selected. A null text
-    counts as empty, and rows that repeat an id stay apart.
+    ``kind:start:end``; ``spans``, that list with the selected credentials
+    at its end; and ``n_credential``, their number. ``sample`` bounds the
+    candidates that the trees are fitted to and ``precision`` is the share of
+    examples that the threshold must reach among all selected ones; without
+    examples of both sorts no credential is selected. A null text counts as
+    empty, rows that repeat an id stay apart, and no documents give no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     for kind, pattern in BASE.items():
@@ -155,10 +163,12 @@ def personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.95
               .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("chosen")))
     outer = F.filter("chosen", lambda s: ~F.exists("chosen", lambda o: (o["start"] <= s["start"])
                                                    & (o["end"] >= s["end"]) & (o != s)))
-    more = chosen.select("row", F.array_join(_named("credential", outer), ",").alias("more"))
+    more = chosen.select("row", F.array_join(_named("credential", outer), ",").alias("more"),
+                         F.size(outer).cast("long").alias("n_credential"))
     return found.join(more, "row", "left").select(
         "doc_id", *[f"n_{kind}" for kind in BASE], F.sha2("base", 256).alias("base_sha256"),
-        F.concat_ws(",", F.nullif("base", F.lit("")), "more").alias("spans"))
+        F.concat_ws(",", F.nullif("base", F.lit("")), "more").alias("spans"),
+        F.coalesce("n_credential", F.lit(0).cast("long")).alias("n_credential"))
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
