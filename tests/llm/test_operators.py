@@ -158,6 +158,19 @@ def test_severity_on_held_out_labels(spark):
     assert not any(r.toxic for r in toxicity.toxicity(df, empty).collect())
 
 
+def test_given_grades_are_learned_as_they_are(spark):
+    rng = np.random.default_rng(21)
+    telling = {0: [], 2: ["blarg"], 5: ["zonk"], 9: ["zonk", "blarg", "fripple"]}
+    rows = [(i, " ".join([*rng.choice([f"word{k}" for k in range(200)], 30), *telling[grade]]), grade)
+            for i in range(1600) for grade in [(0, 0, 2, 5, 9)[i % 5]]]
+    df = spark.createDataFrame([*rows, (1600, None, 9), (1601, "blarg", None)], "doc_id long, text string, grade int")
+    model = toxicity.train_severity(df, df.where("doc_id < 1200").select("doc_id", "grade"), label_col="grade")
+    held = toxicity.toxicity(df.where("doc_id BETWEEN 1200 AND 1599"), model).collect()
+    assert np.mean([r.grade == (0, 0, 1, 2, 3)[r.doc_id % 5] for r in held]) > 0.95
+    means = [np.mean([r.severity for r in held if r.doc_id % 5 == k]) for k in (1, 2, 3, 4)]
+    assert 0 <= means[0] < means[1] < means[2] < means[3] <= 3
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     rng = np.random.default_rng(4)
     words = [f"term{i}" for i in range(4000)]
@@ -243,6 +256,18 @@ def test_license_texts_inside_documents(spark):
     assert found[3, "GPL-3.0"] == (False, 1) and found[4, "BSD-3-Clause"][0]
 
 
+def test_long_licenses_are_found_within_a_line_and_often(spark):
+    full = {name: text for name, _, text in licenses.KNOWN}
+    gpl, isc = full["GPL-3.0"], full["ISC"]
+    docs = spark.createDataFrame([
+        (1, "Terms: " + " ".join(isc.split()) + " " + isc + " " + gpl + " the end"), (1, isc), (None, isc + isc),
+        (2, isc[:-10]), (3, " ".join(isc.split()[:9]) + " " + isc), (4, None), (5, gpl.replace("freedom", "liberty"))],
+        "doc_id int, text string").withColumn("license", F.lit("clash"))
+    found = {(r.doc_id, r.license): r.notices for r in licenses.license_scan(docs).collect()}
+    assert found == {(1, "ISC"): 3, (1, "GPL-3.0"): 1, (None, "ISC"): 2, (3, "ISC"): 1}
+    assert licenses.license_scan(docs.limit(0)).collect() == []
+
+
 def test_main_text_keeps_the_article(spark):
     page = ("<nav>menu</nav><article><h1>T &amp; U</h1><p>a  <b>b</b>\nc<p>d<div class='comments'>x</div></article>"
             "<footer>f</footer>")
@@ -311,6 +336,26 @@ def test_personal_data_positions(spark):
     assert rows[2].spans == rows[3].spans == "" and rows[2].n_email == 0
 
 
+def test_rare_credentials_are_learned(spark):
+    """Forty made-up credentials among 3,000 texts with other numbers and codes."""
+    rng = np.random.default_rng(11)
+    signs = np.array(list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"))
+    rows, planted = [], {}
+    for i in range(3040):
+        if i % 76 == 0:
+            planted[i] = "".join(rng.choice(signs, 18)) + "7"
+            rows.append((i, f"log in with {'password' if i else 'entrance'}={planted[i]} today"))
+        else:
+            rows.append((i, f"order={rng.integers(10**9, 10**10)} of item{rng.integers(10**5, 10**6)} came"))
+    docs = spark.createDataFrame([*rows, (9000, None)], "doc_id int, text string").withColumn("found", F.lit("clash"))
+    result = personal_data.personal_data(docs, sample=100).collect()
+    text = dict(rows)
+    found = {r.doc_id: [text[r.doc_id][int(a):int(b)] for kind, a, b in (s.split(":") for s in r.spans.split(",") if s)
+                        if kind == "credential"] for r in result if r.n_credential}
+    assert found == {i: [word] for i, word in planted.items()}
+    assert personal_data.personal_data(docs.limit(0)).collect() == []
+
+
 def test_row_sums_equal_a_plain_sum_of_each_run():
     vectors = np.random.default_rng(5).standard_normal((30, 4))
     rows = np.random.default_rng(6).integers(0, 30, 300)
