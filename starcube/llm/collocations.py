@@ -42,7 +42,7 @@ _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS,
 
 _WORDS = "block long, ids binary, key int, lang string, word string, n long"
 _UNITS = "block long, ids binary, names binary"
-_PAIRS = "block long, a long, b long, n long"
+_PAIRS = "block long, key long, a long, b long, n long"
 
 
 def packed(ids: np.ndarray) -> bytes:
@@ -147,27 +147,25 @@ def renumbered(found: np.ndarray, keys: np.ndarray, names: np.ndarray) -> tuple[
     return ids[(ids > 0) | np.append(True, ids[:-1] > 0)], names[order]
 
 
-def _units(blocks: pa.Table, found: np.ndarray, keys: np.ndarray, ranked: pa.Table) -> pa.Table:
+def _units(blocks: pa.Table, found: np.ndarray, ranked: pa.Table) -> pa.Table:
     """The block with ``found`` renumbered by its own frequent units, whose ids are ``names``."""
-    ids, names = renumbered(found, keys, ranked["id"].to_numpy())
+    ids, names = renumbered(found, ranked["key"].to_numpy(), ranked["id"].to_numpy())
     return pa.table({"block": blocks["block"], "ids": [packed(ids)], "names": [names.tobytes()]})
 
 
 def _from_words(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
     """A block as its ``ranked`` words, which are the frequent ones."""
-    return _units(blocks, unpacked(blocks["ids"][0].as_py()), ranked["key"].to_numpy(), ranked)
+    return _units(blocks, unpacked(blocks["ids"][0].as_py()), ranked)
 
 
 def _from_pairs(blocks: pa.Table, ranked: pa.Table) -> pa.Table:
     """A block in which the ``ranked`` pairs take the place of their parts."""
-    names = np.frombuffer(blocks["names"][0].as_py(), np.int64)
-    found = pair_keys(unpacked(blocks["ids"][0].as_py()), len(names))
-    a, b = (np.searchsorted(names, ranked[c].to_numpy()) + 1 for c in ("a", "b"))
-    return _units(blocks, found, a * (len(names) + 1) + b, ranked)
+    ids = unpacked(blocks["ids"][0].as_py())
+    return _units(blocks, pair_keys(ids, len(blocks["names"][0].as_py()) // 8), ranked)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
-    """How often units ``a`` and ``b`` are neighbours in each block.
+    """How often units ``a`` and ``b`` are neighbours in each block, where the pair is ``key``.
 
     Counting again takes less than keeping all pairs: most are rare, and a
     block is a small part of the size of its pairs.
@@ -178,8 +176,8 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
                 names = np.frombuffer(names.as_py(), np.int64)
                 keys, counts = count_pairs(unpacked(ids.as_py()), len(names))
                 a, b = np.divmod(keys, len(names) + 1)
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block.as_py()), "a": names[a - 1],
-                                                  "b": names[b - 1], "n": counts})
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block.as_py()), "key": keys,
+                                                  "a": names[a - 1], "b": names[b - 1], "n": counts})
 
     return blocks.mapInArrow(counted, _PAIRS)
 
@@ -190,14 +188,14 @@ def _ranked(counts: DataFrame, by: list[str], least: int) -> DataFrame:
     return saved(totals.orderBy(F.desc("n"), *by).withColumn("id", F.monotonically_increasing_id()), "phrases")
 
 
-def _in_units(blocks: DataFrame, counts: DataFrame, ranked: DataFrame, by: list[str], key: list[str], step) -> DataFrame:
+def _in_units(blocks: DataFrame, counts: DataFrame, ranked: DataFrame, by: list[str], step) -> DataFrame:
     """The blocks with their frequent words or pairs as units."""
     own = ranked.select(*by, "id")
     if ranked.count() <= BROADCAST_ROWS:
         own = F.broadcast(own)
-    found = counts.join(own, by).select(F.col("block").alias("within"), *key, "id")
+    found = counts.join(own, by).select(F.col("block").alias("within"), "key", "id")
     # A block is a group of its own and never holds more than its words.
-    return saved(blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(step, _UNITS), "units")
+    return saved(blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(step, _UNITS), "units", "zstd")
 
 
 def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFrame]:
@@ -213,7 +211,7 @@ def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFr
     none = F.array().cast("array<long>")
     found = [words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
                           none.alias("heads"), none.alias("tails"))]
-    units = _in_units(blocks.where("ids IS NOT NULL").select("block", "ids"), counts, words, ["lang", "word"], ["key"],
+    units = _in_units(blocks.where("ids IS NOT NULL").select("block", "ids"), counts, words, ["lang", "word"],
                       _from_words)
     for size in range(2, longest + 1):
         counts = pair_counts(units)
@@ -225,7 +223,7 @@ def frequent_phrases(blocks: DataFrame, longest: int, least: int) -> list[DataFr
             "id", "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "last", "n", "heads", "tails", "a", "b"),
             "phrases"))
         if size < longest:
-            units = _in_units(units, counts, pairs, ["a", "b"], ["a", "b"], _from_pairs)
+            units = _in_units(units, counts, pairs, ["a", "b"], _from_pairs)
     return found
 
 
