@@ -21,10 +21,13 @@ VERSION = "version"
 _SCHEMA = "genreName string, startYear int, titles bigint, averageRating double, numVotes bigint"
 
 
-def arriving_titles(spark: SparkSession, path: str, files_per_delivery: int = 1) -> DataFrame:
-    """Stream of the title rows in the Parquet files at ``path``, a few files at a time."""
-    return (spark.readStream.schema(SOURCE_SCHEMAS["movies"]).option("maxFilesPerTrigger", files_per_delivery)
-            .parquet(path))
+def arriving_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Stream of the title rows in the Parquet files at ``path``.
+
+    All files that have arrived since the last look are one delivery, so a
+    backlog costs one pass over the kept sums and the genres, not one per file.
+    """
+    return spark.readStream.schema(SOURCE_SCHEMAS["movies"]).parquet(path)
 
 
 def rating_cube(movies: DataFrame, title_genres: DataFrame) -> DataFrame:

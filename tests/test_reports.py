@@ -205,3 +205,13 @@ def test_deliveries_and_a_restart_give_the_whole_cube(spark, tmp_path):
     whole = [("Crime", 2000, 1, 8.0, 2_000_000_000), ("Crime", 2001, 1, 7.0, 10), ("Drama", 2000, 2, 8.5, 4_000_000_000)]
     assert run() == whole
     assert run() == whole
+
+
+def test_files_that_arrived_together_are_one_delivery(spark, tmp_path):
+    for name in ("movie_genres", "genres"):
+        sources(spark, {name: ROWS[name]})[name].write.parquet(str(tmp_path / f"{name}.parquet"))
+    for title in MOVIES:
+        sources(spark, {"movies": [title]})["movies"].coalesce(1).write.mode("append").parquet(str(tmp_path / "movies.parquet"))
+    found = jobs.stream_rating_cube(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sum(r.titles for r in found.collect()) == 4
+    assert [p.name for p in (tmp_path / "out" / "cube").glob("version=*")] == ["version=0"]
