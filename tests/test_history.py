@@ -1,5 +1,7 @@
 """Title versions over deliveries with gaps, changes and repeats. Titles are made up for the test."""
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from starcube.plans import history
 from starcube.session import scratch_path
 
@@ -28,3 +30,14 @@ def test_versions_follow_the_deliveries(spark):
     assert rows(3) == want
     history.take_delivery(spark, root, given[3], 4)
     assert rows(4) == [(*r[:4], False, r[5]) for r in want]
+
+
+def test_a_delivery_shuffles_its_titles_once(spark, monkeypatch):
+    root, plans = scratch_path(spark, "history"), []
+    titles = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2)], "movieId string, numVotes int")
+    history.take_delivery(spark, root, titles, 1)
+    write = DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(
+        lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or write(rows)))
+    history.take_delivery(spark, root, titles, 2)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
