@@ -1,9 +1,9 @@
 """Key, reference and domain checks that report violations as DataFrames.
 
 Spark tables enforce no keys, so a load checks before it writes. Each check
-is one aggregation per table, with partial aggregation before the shuffle,
-so a key repeated by a third of the rows still costs one partial row per
-task.
+is one aggregation per table over nothing but the key. Rows are dealt by key
+before they are counted: most keys are different, so counting them where they
+are read would hold every key of a file split in memory and fold next to none.
 """
 
 from __future__ import annotations
@@ -62,18 +62,27 @@ def primary_key_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
         .cast("long").alias("pk_violations"))
 
 
-def orphan_references(child: DataFrame, column: str, parent: DataFrame,
-                      parent_column: str) -> DataFrame:
-    """``value`` (as text) and ``rows`` for each non-null reference in
-    ``child.column`` with no equal ``parent.parent_column``.
+def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+                    few_values: bool = False) -> DataFrame:
+    """``column`` and ``rows`` for each non-null reference in ``child.column``
+    with no equal ``parent.parent_column``.
 
-    Both sides are first reduced to one row per value, so the anti-join
-    shuffles distinct values only, however often a key repeats.
+    Both sides are dealt by value and reduced to one row each where they
+    meet, so the anti-join needs no further shuffle. With ``few_values``, as
+    in references to a code list, rows are counted where they are read.
     """
-    values = (child.where(F.col(column).isNotNull())
-              .groupBy(column).agg(F.count(F.lit(1)).alias(_ROWS)))
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return (values.join(keys, column, "left_anti")
+    values = child.select(column).where(F.col(column).isNotNull())
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+    if not few_values:
+        values, keys = values.repartition(column), keys.repartition(column)
+    return (values.groupBy(column).agg(F.count(F.lit(1)).alias(_ROWS))
+            .join(keys.distinct(), column, "left_anti"))
+
+
+def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+                      few_values: bool = False) -> DataFrame:
+    """``missing_parents`` with the reference as text: ``value`` and ``rows``."""
+    return (missing_parents(child, column, parent, parent_column, few_values)
             .select(F.col(column).cast("string").alias("value"), F.col(_ROWS)))
 
 

@@ -39,6 +39,11 @@ class Reference:
     parent: str
     parent_column: str
 
+    @property
+    def few_values(self) -> bool:
+        """Whether the parent is a code list or the year table."""
+        return self.parent in ("DimGenre", "DimProfession", "DimDate")
+
 
 FOREIGN_KEYS: tuple[Reference, ...] = (
     Reference("Fact_MovieData", "movieId", "DimMovie", "movieId"),
@@ -114,7 +119,7 @@ def check_foreign_keys(tables: dict[str, DataFrame],
                        names: tuple[str, ...] = STAR_NAMES) -> DataFrame:
     """``table_name``, ``column_name``, ``value``, ``rows``: each non-null
     reference with no parent row."""
-    parts = [orphan_references(tables[r.table], r.column, tables[r.parent], r.parent_column)
+    parts = [orphan_references(tables[r.table], r.column, tables[r.parent], r.parent_column, r.few_values)
              .select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
                      "value", "rows")
              for r in FOREIGN_KEYS if r.table in names]

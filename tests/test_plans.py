@@ -42,3 +42,12 @@ def test_person_cube_aggregates_before_joining_people(spark, data_dir):
     join_at = optimized.find("Join Inner, (personId")
     assert join_at >= 0
     assert "Aggregate [personId" in optimized[join_at:]
+
+
+@pytest.mark.parametrize("name", ["check_foreign_keys"])
+def test_keys_are_dealt_before_they_are_counted(spark, data_dir, name):
+    lines = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+    for at, line in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\((movieId|personId|principalId|factId)#", line):
+            # What a shuffle takes comes from a scan, not from a table of all keys of a file split.
+            assert "HashAggregate" not in lines[at + 1], lines[at:at + 2]
