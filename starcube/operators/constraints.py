@@ -35,6 +35,7 @@ def key_groups(df: DataFrame, key: Sequence[str]) -> DataFrame:
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     return (df.select(*[F.when(~has_null, F.col(k)).alias(k) for k in key],
                       has_null.alias(_NULL_KEY))
+            .repartition(*key)
             .groupBy(*key, _NULL_KEY)
             .agg(F.count(F.lit(1)).alias(_ROWS)))
 

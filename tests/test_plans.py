@@ -44,7 +44,7 @@ def test_person_cube_aggregates_before_joining_people(spark, data_dir):
     assert "Aggregate [personId" in optimized[join_at:]
 
 
-@pytest.mark.parametrize("name", ["check_foreign_keys"])
+@pytest.mark.parametrize("name", ["check_primary_keys", "check_foreign_keys"])
 def test_keys_are_dealt_before_they_are_counted(spark, data_dir, name):
     lines = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
     for at, line in enumerate(lines):
