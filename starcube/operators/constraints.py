@@ -21,6 +21,16 @@ _NULL_KEY = "__null_key"
 _ROWS = "rows"
 
 
+def dealt(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``df`` dealt by ``key`` over as many tasks as the session has shuffle partitions.
+
+    The number is given, as adaptive execution would otherwise merge partitions
+    by their compressed size. Keys compress so well that a merged partition
+    takes many times that size in memory once its keys are counted.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def key_text(parts: Sequence[Column]) -> Column:
     """Key parts as text (integers in decimal) joined by ``|``."""
     return F.concat_ws(KEY_SEPARATOR, *[p.cast("string") for p in parts])
@@ -33,9 +43,8 @@ def key_groups(df: DataFrame, key: Sequence[str]) -> DataFrame:
     and ``rows``.
     """
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    return (df.select(*[F.when(~has_null, F.col(k)).alias(k) for k in key],
-                      has_null.alias(_NULL_KEY))
-            .repartition(*key)
+    return (dealt(df.select(*[F.when(~has_null, F.col(k)).alias(k) for k in key],
+                            has_null.alias(_NULL_KEY)), key)
             .groupBy(*key, _NULL_KEY)
             .agg(F.count(F.lit(1)).alias(_ROWS)))
 
@@ -75,7 +84,7 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
     values = child.select(column).where(F.col(column).isNotNull())
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
     if not few_values:
-        values, keys = values.repartition(column), keys.repartition(column)
+        values, keys = dealt(values, [column]), dealt(keys, [column])
     return (values.groupBy(column).agg(F.count(F.lit(1)).alias(_ROWS))
             .join(keys.distinct(), column, "left_anti"))
 

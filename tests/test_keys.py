@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starcube.operators.constraints import key_groups
 from starcube.operators.keys import numbered
 from starcube.session import scratch_path
 
@@ -43,3 +44,8 @@ def test_rows_multiplied_to_the_same_total_are_dense(spark):
     # Drops one row and doubles another, so the total stays the same.
     assert_dense(numbered(rows.select(F.explode(F.expr("array_repeat(id, cast(id as int))"))), "n"), 3)
     assert_dense(numbered(rows, "n"), 3)
+
+
+def test_key_counts_keep_their_partitions(spark):
+    groups = key_groups(spark.range(100), ["id"])
+    assert groups.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
