@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcube.model import Star
+from starcube.operators.constraints import dealt
 from starcube.plans.reports import title_genres
 from starcube.session import scratch_path
 
@@ -107,8 +109,9 @@ def degrees_of_separation(star: Star, start: str | None = None) -> DataFrame:
     ``start`` is a person's id, by default the one with the most titles (the
     first by id in a tie). The search goes from people to their titles and on
     to the people of those, one step for all at a time; no step pairs people,
-    and each looks only at titles and people not reached before. Steps are
-    written to the shared scratch folder.
+    and each looks only at titles and people not reached before. Credits are
+    dealt once by person and once by title and stay so on disk; a step moves
+    only what it newly reaches. Steps are written to the shared scratch folder.
     """
     spark, root = star.fact.sparkSession, scratch_path(star.fact.sparkSession, "degrees")
 
@@ -121,15 +124,18 @@ def degrees_of_separation(star: Star, start: str | None = None) -> DataFrame:
         first = seen.groupBy("personId").count().orderBy(F.desc("count"), "personId").first()
         start = first.personId if first else ""
     people = kept(seen.where(F.col("personId") == start).select("personId", F.lit(0).alias("degrees")).distinct(), "people-0")
+    by_person, by_title = (dealt(seen, [key]).persist(StorageLevel.DISK_ONLY) for key in ("personId", "movieId"))
     reached, titles, step = people, None, 0
     while not people.isEmpty():
         step += 1
-        new = seen.join(people, "personId", "left_semi").select("movieId").distinct()
+        new = by_person.join(people, "personId", "left_semi").select("movieId").distinct()
         new = kept(new if titles is None else new.join(titles, "movieId", "left_anti"), f"titles-{step}")
         titles = new if titles is None else titles.union(new)
-        people = kept(seen.join(new, "movieId", "left_semi").select("personId").distinct()
+        people = kept(by_title.join(new, "movieId", "left_semi").select("personId").distinct()
                       .join(reached, "personId", "left_anti").withColumn("degrees", F.lit(step)), f"people-{step}")
         reached = reached.union(people)
+    by_person.unpersist()
+    by_title.unpersist()
     return seen.select("personId").distinct().join(reached, "personId", "left")
 
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starcube.operators.cube import cube
 from starcube.operators.slices import Between, sliced
@@ -122,6 +123,15 @@ def test_careers_cut_into_ranges(spark):
     assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+def test_steps_of_the_search_do_not_read_the_credits_anew(spark, monkeypatch):
+    found, write = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: found.append(rows.inputFiles()) or write(rows)))
+    people.degrees_of_separation(analytic_star(sources(spark, ROWS)))
+    assert len(found) > 3
+    # The first two writes are the credits and the person to start from.
+    assert not [path for files in found[2:] for path in files if "/appearances/" in path]
+
+
 def test_people_estimates(spark, data_dir):
     source_dir = f"{data_dir}/sf0.01"
     _, rows = duckdb_rows(r"""
