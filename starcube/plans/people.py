@@ -7,8 +7,10 @@ before they meet.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -176,20 +178,31 @@ def previous_titles(star: Star) -> DataFrame:
     Inside a range the row before is the title before; a range's first row
     gets it from the last row of the range before, one row per range.
     """
+    def with_row_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.StructArray.from_arrays(batch.columns, names=batch.schema.names)
+                last = pa.nulls(1, rows.type) if last is None else last
+                before = pa.concat_arrays([last, rows.slice(0, len(rows) - 1)])
+                last = rows.slice(len(rows) - 1)
+                yield pa.RecordBatch.from_arrays([rows, before], names=["title", "before"])
+
     titles = star.rows("Fact_MovieData", ["movieId", "startYear", "averageRating"]).where("startYear IS NOT NULL")
     order = ["personId", "startYear", "movieId"]
     careers = (appearances(star).join(titles, "movieId").select(*order, "averageRating")
-               .repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+               .repartitionByRange(*order).sortWithinPartitions(*order))
+    row = careers.schema.simpleString()
     # Written once, as the ranges must not move between the two reads.
+    paired = (careers.mapInArrow(with_row_before, f"title {row}, before {row}")
+              .select("title.*", "before", F.spark_partition_id().alias("part")))
     path = scratch_path(star.fact.sparkSession, "careers")
-    careers.write.parquet(path)
-    careers = star.fact.sparkSession.read.schema(careers.schema).parquet(path)
+    paired.write.parquet(path)
+    paired = star.fact.sparkSession.read.schema(paired.schema).parquet(path)
 
-    row = F.struct(*order, "averageRating")
-    last = careers.groupBy("part").agg(F.max(row).alias("last"))
+    last = paired.groupBy("part").agg(F.max(F.struct(*order, "averageRating")).alias("last"))
     carried = last.select("part", F.lag("last").over(Window.orderBy("part")).alias("carried"))
-    before = F.coalesce(F.lag(row).over(Window.partitionBy("part").orderBy(*order)), F.col("carried"))
-    found = careers.join(F.broadcast(carried), "part").withColumn("before", before)
+    found = paired.join(F.broadcast(carried), "part").withColumn("before", F.coalesce("before", "carried"))
 
     def if_same(value: Column) -> Column:
         return F.when(F.col("before.personId") == F.col("personId"), value)

@@ -123,6 +123,13 @@ def test_careers_cut_into_ranges(spark):
     assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+def test_careers_are_not_shuffled_again_to_find_the_row_before(star, capsys):
+    people.previous_titles(star).explain()
+    plan = capsys.readouterr().out
+    # Only the last row of each range is looked up in a window.
+    assert plan.count("lag(") == 1
+
+
 def test_steps_of_the_search_do_not_read_the_credits_anew(spark, monkeypatch):
     found, write = [], DataFrame.write.fget
     monkeypatch.setattr(DataFrame, "write", property(lambda rows: found.append(rows.inputFiles()) or write(rows)))
