@@ -12,6 +12,10 @@ def register_views(tables: dict[str, DataFrame]) -> None:
 
 
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
-    """Register ``tables`` and run ``query`` over them."""
+    """Run ``query`` over ``tables``; their views are gone again once it is planned."""
     register_views(tables)
-    return spark.sql(query)
+    try:
+        return spark.sql(query)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
