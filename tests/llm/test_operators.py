@@ -301,6 +301,15 @@ def test_repeated_substrings_against_brute_force(spark):
     assert {(r.page, place) for r in found for place in r.places} == want
 
 
+def test_sorted_suffixes_are_compared_across_ranges(spark):
+    """One start fills several ranges of the order, and another is only repeated within its own page."""
+    rows = [("h", "b b", page) for page in range(40)] + [("h", "a a", 1)] * 3 + [("h", "c c", 2), ("k", "c c", 3)]
+    array = spark.createDataFrame(rows, "host string, start string, page long")
+    assert [tuple(r) for r in main_text.shared_starts(array).collect()] == [("h", "b b")]
+    plan = main_text.shared_starts(array)._jdf.queryExecution().toString()
+    assert "rangepartitioning(host" in plan
+
+
 def test_wrapper_classes_do_not_empty_a_page(spark):
     pages = ["<body class='has-sidebar'><main><p>Body</p></main></body>",
              "<div class='content header-fixed'><article><p>Body</p></article></div>",
