@@ -90,10 +90,12 @@ def frequent_collaborators(star: Star, length: int = PARTNERS, large_cast: int =
     A title counts once for two people however often it credits them. Ties go
     to the smaller partner id. People are paired title by title; titles with
     over ``large_cast`` people are compared by their sets of people instead,
-    with the same result, so no cast is multiplied by itself.
+    with the same result, so no cast is multiplied by itself. Which these are
+    is told from the number of credits, without looking for their people first.
     """
     seen = appearances(star)
-    large = seen.groupBy("movieId").count().where(F.col("count") > large_cast).select("movieId")
+    large = (star.table("Bridge_MoviePrincipals").groupBy("movieId").count()
+             .where(F.col("count") > large_cast).select("movieId"))
     if large.isEmpty():
         partners = _shared_in_small(seen)
     else:

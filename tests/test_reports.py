@@ -78,6 +78,14 @@ def test_collaborators_with_large_casts(star, data, large_cast):
     assert len(found) == len(want)
 
 
+def test_large_casts_are_found_without_looking_for_people(star, monkeypatch):
+    plans, is_empty = [], DataFrame.isEmpty
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda rows: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or is_empty(rows))
+    people.frequent_collaborators(star)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_degrees_against_a_plain_search(spark):
     # A chain of ten people, a separate pair and somebody on an unknown title.
     casts = [(f"m{i}", f"p{i}") for i in range(10)] + [(f"m{i}", f"p{i + 1}") for i in range(10)]
