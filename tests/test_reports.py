@@ -11,7 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from starcube.operators.cube import cube
 from starcube.operators.slices import Between, sliced
-from starcube.plans import jobs, people
+from starcube.plans import jobs, people, reports
 from starcube.plans.movies import analytic_star, build_star, table_star
 from tests.fixture_data import MOVIES, ROWS, sources
 from tests.oracle import duckdb_rows
@@ -86,6 +86,12 @@ def test_large_casts_are_found_without_looking_for_people(star, monkeypatch):
     assert len(plans) == 1 and "Join" not in plans[0]
 
 
+def test_genres_meet_credits_without_the_values_of_titles(star):
+    """Credits are joined once, with titles and genres together."""
+    plan = reports.person_careers(star)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 3 and plan.count("Join LeftSemi") == 1
+
+
 def test_degrees_against_a_plain_search(spark):
     # A chain of ten people, a separate pair and somebody on an unknown title.
     casts = [(f"m{i}", f"p{i}") for i in range(10)] + [(f"m{i}", f"p{i + 1}") for i in range(10)]
