@@ -13,6 +13,10 @@ partials is exact for sums and counts, and the means are formed from them
 only at the end. Grouping by the join key before the shuffle also defuses
 skew: a person credited on a third of all titles leaves one partial row per
 task, not a third of the rows in one partition.
+
+Two bridges of one fact row multiply each other. One that leads on to a large
+table is therefore followed to its end and counted by key and dimension before
+it meets the fact, so that no product of bridges is shuffled to that table.
 """
 
 from __future__ import annotations
@@ -166,6 +170,45 @@ def _route(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
                   required, carried)
 
 
+def _hop_rows(star: Star, route: _Route, h: Hop) -> DataFrame:
+    """The columns a query needs of a hop's table, without rows that lack a required one."""
+    table = star.rows(h.table, route.columns_of(h.name, h.key))
+    for attr in route.required_on.get(h.name, []):
+        table = table.where(F.col(attr).isNotNull())
+    return table
+
+
+def _multiplied_bridges(star: Star, route: _Route) -> dict[str, list[Hop]]:
+    """Bridges of the fact that stand beside another one and lead on to a large table, with the hops behind them."""
+    bridges = [h for h in route.plan if not h.unique and route.parent_of(h) is None]
+    behind = {b.name: [h for h in route.plan if h is not b and b.name in star.model.hop_path(h.name, route.carried)]
+              for b in bridges}
+    return {b: hops for b, hops in behind.items() if len(bridges) > 1 and any(not h.small for h in hops)}
+
+
+def _counted(star: Star, route: _Route, bridge: Hop, behind: Sequence[Hop]) -> DataFrame:
+    """How many rows of a bridge and the hops behind it share a key and dimensions."""
+    dims = [bridge.key]
+    rows = None
+    for h in (bridge, *behind):
+        rows = _hop_rows(star, route, h) if rows is None else rows.join(_hop_rows(star, route, h), h.key)
+        for d in route.dims_on[h.name]:
+            rows = rows.withColumnRenamed(d.source_column, d.name)
+            dims.append(d.name)
+    return rows.groupBy(*dims).agg(F.count(F.lit(1)).alias(_ROWS))
+
+
+def _times(m: Measure, rows: Column) -> list[Column]:
+    """A measure's partial sum and count for ``rows`` equal rows."""
+    total = F.col(_sum_name(m))
+    if m.kind == MEAN and m.exact_scale is not None:
+        # A count of nine digits keeps the product's scale within Spark's 38 digits.
+        total = (total * rows.cast("decimal(9,0)")).cast(f"decimal(28,{m.exact_scale})")
+    else:
+        total = total * rows
+    return [total.alias(_sum_name(m)), *[(F.col(n) * rows).alias(n) for n in _partial_names([m])[1:]]]
+
+
 def _measured(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
               require: Sequence[str] = ()) -> DataFrame:
     """Rows with the dimensions ``ds`` and the partial sums and counts of
@@ -197,6 +240,15 @@ def _measured(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
     def reachable(hops: list[Hop]) -> list[str]:
         return [u.key for u in hops if route.parent_of(u) is None or route.parent_of(u) in done]
 
+    for name, behind in ({} if weighted else _multiplied_bridges(star, route)).items():
+        bridge = model.hop(name)
+        plan = [h for h in plan if h not in (bridge, *behind)]
+        present_dims += [d.name for h in (bridge, *behind) for d in route.dims_on[h.name]]
+        rows = rows.join(_counted(star, route, bridge, behind), bridge.key).select(
+            *_unique(reachable(plan) + present_dims),
+            *[c for m in route.measures_on[None] for c in _times(m, F.col(_ROWS))])
+        grain = None
+
     for i, h in enumerate(plan):
         later = plan[i + 1:]
         group_keys = _unique([h.key] + reachable(later) + present_dims)
@@ -204,10 +256,7 @@ def _measured(star: Star, ds: Sequence[Dimension], ms: Sequence[Measure],
             rows = rows.groupBy(*group_keys).agg(*[F.sum(p).alias(p) for p in partials])
             grain = set(group_keys)
 
-        table = star.rows(h.table, route.columns_of(h.name, h.key))
-        for attr in route.required_on.get(h.name, []):
-            table = table.where(F.col(attr).isNotNull())
-        rows = rows.join(table, h.key, "inner")
+        rows = rows.join(_hop_rows(star, route, h), h.key, "inner")
         done.add(h.name)
 
         hop_measures = route.measures_on[h.name]

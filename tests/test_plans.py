@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from starcube.operators.cube import cube
 from starcube.plans import jobs
+from starcube.plans.movies import analytic_star
+from tests.fixture_data import sources
 
 JOBS = ["rating_by_genre", "rating_by_birth_year", "runtime_rating_trend", "cube_by_year",
         "cube_by_title_type", "cube_by_profession", "cube_name_by_profession",
@@ -51,3 +54,13 @@ def test_keys_are_dealt_before_they_are_counted(spark, data_dir, name):
         if re.search(r"Exchange hashpartitioning\((movieId|personId|principalId|factId)#", line):
             # What a shuffle takes comes from a scan, not from a table of all keys of a file split.
             assert "HashAggregate" not in lines[at + 1], lines[at:at + 2]
+
+
+def test_people_are_joined_before_genres_multiply_their_credits(spark):
+    star = analytic_star(sources(spark))
+    rows = cube(star, ["averageRating", "numVotes"], ["genreName", "birthYear"], order=None)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depths = [re.search(r"\w", line).start() for line in plan]
+    at = next(i for i, line in enumerate(plan) if "Join Inner, (personId" in line)
+    end = next((i for i in range(at + 1, len(plan)) if depths[i] <= depths[at]), len(plan))
+    assert end > at + 2 and not any("genreId" in line for line in plan[at:end])
